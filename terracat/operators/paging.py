@@ -62,3 +62,75 @@ def global_index(df: DataFrame, order: list[Column], num_partitions: int | None
     # One row per partition: bounded by the partition count, safe to broadcast.
     joined = parted.join(F.broadcast(offsets), "_pid")
     return joined.withColumn("_idx", F.col("_off") + F.col("_local")).drop("_pid", "_local", "_off")
+
+
+def _positions_in_partition(group_cols: list[str]):
+    """mapInPandas body: 0-based position of each row within its group inside one
+    sorted partition, carried across Arrow batches; also tags the partition id."""
+    import pandas as pd
+    from pyspark import TaskContext
+
+    def key_at(pdf, i):
+        return tuple(None if pd.isna(v) else v for v in pdf[group_cols].iloc[i].tolist())
+
+    def fn(batches):
+        pid = TaskContext.get().partitionId()
+        last_key, last_count = None, 0
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(_pid=pd.Series(dtype="int32"), _lpos=pd.Series(dtype="int64"))
+                continue
+            g = pdf.groupby(group_cols, sort=False, dropna=False)
+            codes = g.ngroup().to_numpy()
+            pos = g.cumcount().to_numpy().astype("int64")
+            first, tail = key_at(pdf, 0), key_at(pdf, len(pdf) - 1)
+            if last_key is not None and first == last_key:
+                pos[codes == codes[0]] += last_count
+            tail_count = int((codes == codes[-1]).sum())
+            single = bool((codes == codes[0]).all())
+            last_count = tail_count + (last_count if (single and last_key == tail) else 0)
+            last_key = tail
+            yield pdf.assign(_pid=pid, _lpos=pos)
+    return fn
+
+
+def group_positions(df: DataFrame, group: list[str], order: list[Column],
+                    num_partitions: int | None = None) -> DataFrame:
+    """Add ``_pos``: 0-based position of each row within its group by ``order``.
+
+    Works like ``row_number() over (partition by group order by ...) - 1`` but
+    a hot group is spread over many tasks: rows are range-partitioned on
+    (group, order) and numbered inside each partition; a group running over a
+    partition boundary gets the counts of its earlier partitions added from a
+    table with at most two rows per partition (broadcast, bounded).
+    ``order`` should make the order total for repeatable positions.
+    """
+    from pyspark.sql import types as T
+    n = int(num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group]
+    parted = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+    schema = T.StructType(parted.schema.fields + [T.StructField("_pid", T.IntegerType()),
+                                                   T.StructField("_lpos", T.LongType())])
+    local = parted.mapInPandas(_positions_in_partition(group), schema)
+    counts = local.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
+    spanning = counts.withColumn("_parts", F.count(F.lit(1)).over(Window.partitionBy(*group))) \
+        .filter(F.col("_parts") > 1)
+    offsets = spanning.withColumn(
+        "_off", F.coalesce(F.sum("_n").over(Window.partitionBy(*group).orderBy("_pid")
+                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))) \
+        .select(F.col("_pid").alias("_opid"), *[F.col(g).alias(f"_og{i}") for i, g in enumerate(group)], "_off")
+    # At most two spanning groups per partition: the table is bounded by the partition count.
+    cond = [F.col("_pid") == F.col("_opid")] + [F.col(g).eqNullSafe(F.col(f"_og{i}")) for i, g in enumerate(group)]
+    joined = local.join(F.broadcast(offsets), cond, "left")
+    return joined.select(*df.columns, (F.col("_lpos") + F.coalesce(F.col("_off"), F.lit(0))).alias("_pos"))
+
+
+def nearest_rank(df: DataFrame, group: list[str], value: str, p: float) -> DataFrame:
+    """Per group: n, the value at 0-based index round_half_even(p * (n - 1)) of the
+    ascending values, and the maximum. Exact, without gathering a group in one task."""
+    vals = df.filter(F.col(value).isNotNull()).select(*group, value)
+    stats = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.max(value).alias("max_value"))
+    stats = stats.withColumn("_k", F.bround(F.lit(p) * (F.col("n") - 1), 0).cast("long"))
+    pos = group_positions(vals, group, [F.col(value).asc()])
+    picked = pos.join(stats, group).filter(F.col("_pos") == F.col("_k"))
+    return picked.select(*group, "n", F.col(value).alias("p_value"), "max_value")
