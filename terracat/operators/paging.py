@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terracat.session import checkpoint_root
+
 
 def total_count(df: DataFrame) -> Column:
     """The row count of ``df`` as a scalar subquery, computed apart from any page."""
@@ -52,9 +54,12 @@ def global_index(df: DataFrame, order: list[Column], num_partitions: int | None
     step moves all rows into one task. ``order`` must be a total order.
     """
     n = num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    checkpoint_root(df.sparkSession)
+    # Materialised once so the count branch and the row branch see the same numbering.
     parted = (df.repartitionByRange(int(n), *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)))
+              .withColumn("_local", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
+              .checkpoint(eager=True))
     counts = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
@@ -111,7 +116,11 @@ def group_positions(df: DataFrame, group: list[str], order: list[Column],
     parted = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
     schema = T.StructType(parted.schema.fields + [T.StructField("_pid", T.IntegerType()),
                                                    T.StructField("_lpos", T.LongType())])
-    local = parted.mapInPandas(_positions_in_partition(group), schema)
+    # Written once to the shared checkpoint folder: the partition numbering must be
+    # read identically by the count branch and the row branch below, and a
+    # recomputed range shuffle could draw different boundaries.
+    checkpoint_root(df.sparkSession)
+    local = parted.mapInPandas(_positions_in_partition(group), schema).checkpoint(eager=True)
     counts = local.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
     spanning = counts.withColumn("_parts", F.count(F.lit(1)).over(Window.partitionBy(*group))) \
         .filter(F.col("_parts") > 1)
