@@ -53,7 +53,7 @@ def norm(v):
             v = dict(zip(v["key"], v["value"]))
         return tuple(sorted(((norm(k), norm(x)) for k, x in v.items()), key=repr))
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return tuple(sorted(((k, norm(x)) for k, x in v.asDict().items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "item"):
