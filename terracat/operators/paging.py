@@ -143,3 +143,50 @@ def nearest_rank(df: DataFrame, group: list[str], value: str, p: float) -> DataF
     pos = group_positions(vals, group, [F.col(value).asc()])
     picked = pos.join(stats, group).filter(F.col("_pos") == F.col("_k"))
     return picked.select(*group, "n", F.col(value).alias("p_value"), "max_value")
+
+
+def _running_max_in_partition(value_col: str):
+    """mapInPandas body: greatest ``value_col`` strictly before each row inside one
+    sorted partition (carried across Arrow batches), plus the partition id."""
+    import numpy as np
+    import pandas as pd
+    from pyspark import TaskContext
+
+    def fn(batches):
+        pid = TaskContext.get().partitionId()
+        carry = None
+        for pdf in batches:
+            v = pd.to_numeric(pdf[value_col], errors="coerce").to_numpy(dtype="float64")
+            filled = np.where(np.isnan(v), -np.inf, v)
+            run = np.maximum.accumulate(filled) if len(filled) else filled
+            before = np.concatenate([[-np.inf], run[:-1]]) if len(run) else run
+            if carry is not None:
+                before = np.maximum(before, carry)
+            if len(run):
+                carry = run[-1] if carry is None else max(carry, run[-1])
+            out = pd.Series(before).replace(-np.inf, np.nan)
+            yield pdf.assign(_pid=pid, _before=out.to_numpy())
+    return fn
+
+
+def prefix_max_before(df: DataFrame, order: list[Column], value: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``_max_before``: the greatest ``value`` (a number) over all rows strictly
+    earlier in the total ``order`` (null for the first row).
+
+    Rows are range-partitioned and scanned in order inside each partition; the
+    maxima of earlier partitions (one row per partition, broadcast) are folded in.
+    """
+    from pyspark.sql import types as T
+    n = int(num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
+    parted = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    schema = T.StructType(parted.schema.fields + [T.StructField("_pid", T.IntegerType()),
+                                                   T.StructField("_before", T.DoubleType())])
+    local = parted.mapInPandas(_running_max_in_partition(value), schema).checkpoint(eager=True)
+    pmax = local.groupBy("_pid").agg(F.max(value).cast("double").alias("_pm"))
+    prior = pmax.withColumn("_prior", F.max("_pm").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).select(
+        F.col("_pid").alias("_ppid"), "_prior")
+    # One row per partition: bounded by the partition count.
+    j = local.join(F.broadcast(prior), F.col("_pid") == F.col("_ppid"), "left")
+    return j.select(*df.columns, F.greatest(F.col("_before"), F.col("_prior")).alias("_max_before"))

@@ -63,3 +63,12 @@ def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(pos_col, F.row_number().over(w)).filter(F.col(pos_col) <= k)
+
+
+def tile_array(box: Column, zoom: int) -> Column:
+    """array<struct<z,x,y>> of the tiles a box covers at one zoom (empty for a null box)."""
+    b = geo.normalized_box(box["xmin"], box["ymin"], box["xmax"], box["ymax"])
+    r = geo.box_tile_range(b, zoom)
+    tiles = F.flatten(F.transform(F.sequence(r["x0"], r["x1"]), lambda x: F.transform(
+        F.sequence(r["y0"], r["y1"]), lambda y: F.struct(F.lit(zoom).alias("z"), x.alias("x"), y.alias("y")))))
+    return F.when(box.isNotNull(), tiles).otherwise(F.array().cast("array<struct<z:int,x:int,y:int>>"))
