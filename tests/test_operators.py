@@ -339,3 +339,25 @@ def test_partition_tree_matches_recursive_split(spark):
     want = {}
     split(items, "", 0, want)
     assert got == want
+
+
+def _greedy(sizes, budget):
+    out, cur, n = [], -1, 0
+    fill, count = 0, 0
+    for s in sizes:
+        if count == 0 or fill + s > budget:
+            cur, fill, count = cur + 1, 0, 0
+        fill += s
+        count += 1
+        out.append(cur)
+    return out
+
+
+@pytest.mark.parametrize("seed,budget", [(1, 100), (2, 37), (3, 1000), (4, 5)])
+def test_greedy_chunks_match_sequential_scan(spark, seed, budget):
+    from terracat.operators.chunking import greedy_chunks
+    rnd = random.Random(seed)
+    sizes = [rnd.choice([0, 1, 3, 10, 20, 40, 99, 150]) for _ in range(300)]
+    df = spark.createDataFrame([(f"k{i:04d}", s) for i, s in enumerate(sizes)], "k string, s int")
+    got = [r.chunk for r in greedy_chunks(df, [F.col("k")], F.col("s"), budget, num_partitions=7).orderBy("k").collect()]
+    assert got == _greedy(sizes, budget)
