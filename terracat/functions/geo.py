@@ -103,7 +103,8 @@ def geohash(lon, lat, precision: int) -> Column:
     Longitude takes the even bits, latitude the odd ones, most significant first.
     A cell index per axis is ``floor((v - lo) / span * 2^bits)`` (a value on a
     split goes to the upper half), clamped so the upper bound stays in the last
-    cell; the interleaved bits are then read five at a time.
+    cell. Each character is assembled directly from its five interleaved bits,
+    so every cell index is referenced once per bit and nothing is recomputed.
     """
     total = 5 * precision
     nlon = (total + 1) // 2
@@ -112,18 +113,16 @@ def geohash(lon, lat, precision: int) -> Column:
                       F.lit((1 << nlon) - 1)).cast("long")
     lat_idx = F.least(F.floor((_c(lat) + 90.0) / 180.0 * float(1 << nlat)),
                       F.lit((1 << nlat) - 1)).cast("long")
-    code = F.lit(0).cast("long")
-    for b in range(total):
-        if b % 2 == 0:
-            bit = F.shiftright(lon_idx, nlon - 1 - b // 2).bitwiseAND(1)
-        else:
-            bit = F.shiftright(lat_idx, nlat - 1 - b // 2).bitwiseAND(1)
-        code = code.bitwiseOR(F.shiftleft(bit, total - 1 - b))
-    chars = [
-        F.substring(F.lit(GEOHASH_ALPHABET),
-                    (F.shiftright(code, 5 * (precision - 1 - i)).bitwiseAND(31) + 1).cast("int"), 1)
-        for i in range(precision)
-    ]
+    letters = F.array(*[F.lit(ch) for ch in GEOHASH_ALPHABET])
+    chars = []
+    for i in range(precision):
+        value = None
+        for j in range(5):
+            b = 5 * i + j
+            src, nbits = (lon_idx, nlon) if b % 2 == 0 else (lat_idx, nlat)
+            bit = F.shiftleft(F.shiftright(src, nbits - 1 - b // 2).bitwiseAND(1), 4 - j)
+            value = bit if value is None else value.bitwiseOR(bit)
+        chars.append(F.element_at(letters, (value + 1).cast("int")))
     return F.concat(*chars)
 
 

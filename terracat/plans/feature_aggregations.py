@@ -173,9 +173,10 @@ def grid_cell_aggregation(spark: SparkSession, base: str) -> DataFrame:
     """Counts and mean population per precision-4 geohash cell of the vertex-mean centroid."""
     f = live(_features(spark, base))
     c = A.centroid_for_grid(F.col("geom_type"), F.col("lon"), F.col("lat"), F.col("rings"))
-    cell = F.when(c.isNotNull(), geo.geohash(c["x"], c["y"], 4))
     pop = J.number_value(J.parse("properties"), "population")
-    return A.grid_cells(f, cell, {"mean_population": pop})
+    pts = f.select(c["x"].alias("_cx"), c["y"].alias("_cy"), pop.alias("_pop")).filter(F.col("_cx").isNotNull())
+    cell = geo.geohash(F.col("_cx"), F.col("_cy"), 4)
+    return A.grid_cells(pts, cell, {"mean_population": F.col("_pop")})
 
 
 GRID_CELL_AGGREGATION_SQL = f"""
