@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terracat.functions import geo
+from terracat.sources.tables import unique_copies
 
 MISSING_VALUE = -9999.0
 
 
-def valid_readings(obs: DataFrame) -> DataFrame:
-    """Distinct observations (redelivered copies removed) with a real value."""
-    return obs.dropDuplicates(["obs_id"]).filter(
+def valid_readings(obs: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct observations (redelivered copies removed) with a real value,
+    projected to ``cols`` (result_value and obs_id are always kept)."""
+    keep = list(dict.fromkeys(["obs_id", "result_value", *cols]))
+    return unique_copies(obs, keep).filter(
         F.col("result_value").isNotNull() & (F.col("result_value") != MISSING_VALUE))
 
 

@@ -10,7 +10,7 @@ from terracat.functions import jsonprops as J
 from terracat.operators import merge_patch as MP
 from terracat.operators import versions as V
 from terracat.session import prepare, run_folder
-from terracat.sources.tables import live, read_table
+from terracat.sources.tables import live, read_table, unique_copies
 
 ITEM = ["catalog_id", "collection_id", "external_id"]
 
@@ -56,7 +56,7 @@ SELECT feature_uid, valid_from, valid_to, false FROM features WHERE external_id
 def new_version_writes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Upserts applied as type-2 history: close the open version, add a new one per write."""
     feats, writes = _tables(spark, base)
-    ups = writes.dropDuplicates(["write_id"]).filter((F.col("op") == "upsert") & F.col("external_id").isNotNull())
+    ups = unique_copies(writes).filter((F.col("op") == "upsert") & F.col("external_id").isNotNull())
     current = V.latest_per_key(live(feats).filter(F.col("valid_to").isNull() & F.col("external_id").isNotNull()),
                                ITEM, ["valid_from", "feature_uid"], [])
     added, closed = V.new_versions(current, ups, ITEM, F.coalesce("valid_from", "received_at"))
@@ -87,7 +87,7 @@ GROUP BY w.catalog_id, w.collection_id, w.external_id
 def merge_patch_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Patch writes merged (RFC 7396, write order) into each item's current properties."""
     feats, writes = _tables(spark, base)
-    patches = writes.dropDuplicates(["write_id"]).filter((F.col("op") == "patch") & F.col("external_id").isNotNull()) \
+    patches = unique_copies(writes).filter((F.col("op") == "patch") & F.col("external_id").isNotNull()) \
         .select(*ITEM, "write_id", F.col("properties").alias("patch"))
     target = V.latest_per_key(live(feats).filter(F.col("external_id").isNotNull()), ITEM,
                               ["valid_from", "feature_uid"], ["properties"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from terracat.operators import versions as V
 from terracat.session import prepare, run_folder
-from terracat.sources.tables import read_table
+from terracat.sources.tables import read_table, unique_copies
 
 # Back-off seconds before retry attempt n (index min(retry_count, 4)).
 RETRY_BACKOFF_S = [1, 5, 30, 300, 1800]
@@ -128,7 +128,7 @@ def event_search(spark: SparkSession, base: str) -> DataFrame:
     hit = ev.filter((F.col("event_type") == "item.updated") & (F.col("catalog_id") == "city-parcels")
                     & F.col("status").isin("FAILED", "DEAD_LETTER")
                     & (F.col("created_at") >= F.lit(SEARCH_LOW)) & (F.col("created_at") < F.lit(SEARCH_HIGH)))
-    return hit.select("event_id", "retry_count", "status", "created_at").dropDuplicates(["event_id", "retry_count"])
+    return unique_copies(hit, ["event_id", "retry_count", "status", "created_at"])
 
 
 EVENT_SEARCH_SQL = """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from terracat.operators import paging as P
 from terracat.operators import timeseries as TS
 from terracat.session import prepare
-from terracat.sources.tables import read_table
+from terracat.sources.tables import read_table, unique_copies
 
 VALID_OBS_CTE = """vo AS (SELECT DISTINCT ON (obs_id) * FROM observations
                WHERE result_value IS NOT NULL AND result_value <> -9999.0)"""
@@ -23,7 +23,7 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def datastream_daily_stats(spark: SparkSession, base: str) -> DataFrame:
     """Daily reading statistics per datastream with its property and unit."""
-    obs = TS.valid_readings(_t(spark, base, "observations"))
+    obs = TS.valid_readings(_t(spark, base, "observations"), ["datastream_id", "phenomenon_time", "result_quality"])
     daily = obs.groupBy("datastream_id", F.to_date("phenomenon_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.min("result_value").alias("min_value"),
         F.max("result_value").alias("max_value"), F.avg("result_value").alias("mean_value"),
@@ -46,7 +46,7 @@ FROM vo LEFT JOIN datastreams d ON vo.datastream_id = d.datastream_id GROUP BY 1
 
 def datastream_p95(spark: SparkSession, base: str) -> DataFrame:
     """Exact nearest-rank p95 and maximum of each datastream's valid readings."""
-    obs = TS.valid_readings(_t(spark, base, "observations")).select("datastream_id", "result_value")
+    obs = TS.valid_readings(_t(spark, base, "observations"), ["datastream_id"]).select("datastream_id", "result_value")
     r = P.nearest_rank(obs, ["datastream_id"], "result_value", 0.95)
     return r.select("datastream_id", "n", F.col("p_value").alias("p95"), "max_value")
 
@@ -61,7 +61,7 @@ SELECT datastream_id, n, result_value AS p95, mx AS max_value FROM r WHERE i = r
 
 def approx_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and p95 of readings per observed property (rank error <= 0.01 %)."""
-    obs = TS.valid_readings(_t(spark, base, "observations"))
+    obs = TS.valid_readings(_t(spark, base, "observations"), ["datastream_id"])
     ds = _t(spark, base, "datastreams").select("datastream_id", "observed_property")
     q = obs.join(ds, "datastream_id").groupBy("observed_property").agg(
         F.count(F.lit(1)).alias("n"),
@@ -71,7 +71,7 @@ def approx_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def deployed_system_readings(spark: SparkSession, base: str) -> DataFrame:
     """Readings per system taken inside versus outside its deployment period."""
-    obs = _t(spark, base, "observations").dropDuplicates(["obs_id"]).select("datastream_id", "phenomenon_time")
+    obs = unique_copies(_t(spark, base, "observations"), ["obs_id", "datastream_id", "phenomenon_time"])
     ds = _t(spark, base, "datastreams").select("datastream_id", "system_id")
     sy = _t(spark, base, "systems").select("system_id", "deployed_from", "deployed_to")
     j = obs.join(ds, "datastream_id").join(sy, "system_id")
@@ -93,7 +93,7 @@ GROUP BY s.system_id
 
 def late_observation_report(spark: SparkSession, base: str) -> DataFrame:
     """How late readings arrive per datastream and arrival day."""
-    obs = _t(spark, base, "observations").dropDuplicates(["obs_id"])
+    obs = unique_copies(_t(spark, base, "observations"), ["obs_id", "datastream_id", "phenomenon_time", "result_time"])
     delay = (F.unix_micros("result_time") - F.unix_micros("phenomenon_time")).cast("double") / 1e6
     return obs.select("datastream_id", F.to_date("result_time").alias("day"), delay.alias("d")) \
         .groupBy("datastream_id", "day").agg(F.count(F.lit(1)).alias("n"),
@@ -110,7 +110,7 @@ SELECT datastream_id, CAST(result_time AT TIME ZONE 'UTC' AS DATE) AS day, count
 
 def observation_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Activity sessions per datastream split by gaps over 30 minutes."""
-    obs = _t(spark, base, "observations").dropDuplicates(["obs_id"]).select("datastream_id", "phenomenon_time")
+    obs = unique_copies(_t(spark, base, "observations"), ["obs_id", "datastream_id", "phenomenon_time"])
     return TS.sessions(obs, "datastream_id", "phenomenon_time", 1800)
 
 
@@ -129,12 +129,13 @@ STAR_HIGH = datetime(2025, 2, 8, tzinfo=timezone.utc)
 
 def observation_star_join(spark: SparkSession, base: str) -> DataFrame:
     """Observations of systems inside a box during one week, with datastream and system."""
-    obs = _t(spark, base, "observations").filter(
-        (F.col("phenomenon_time") >= F.lit(STAR_LOW)) & (F.col("phenomenon_time") < F.lit(STAR_HIGH)))
+    obs = unique_copies(_t(spark, base, "observations").filter(
+        (F.col("phenomenon_time") >= F.lit(STAR_LOW)) & (F.col("phenomenon_time") < F.lit(STAR_HIGH))),
+        ["obs_id", "datastream_id", "phenomenon_time", "result_value"])
     ds = _t(spark, base, "datastreams").select("datastream_id", "system_id", "observed_property")
     sy = _t(spark, base, "systems").filter(F.col("lon").between(0, 30) & F.col("lat").between(35, 60)).select("system_id")
     dims = ds.join(sy, "system_id")
-    return obs.join(dims, "datastream_id").dropDuplicates(["obs_id"]).select(
+    return obs.join(dims, "datastream_id").select(
         "obs_id", "datastream_id", "system_id", "observed_property", "phenomenon_time", "result_value")
 
 

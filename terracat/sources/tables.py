@@ -22,3 +22,11 @@ def is_live() -> Column:
 
 def live(df: DataFrame) -> DataFrame:
     return df.filter(is_live())
+
+
+def unique_copies(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Drop redelivered copies: rows equal in their key are identical, so a
+    distinct over the needed columns (key included) keeps one of each. It plans
+    as a hash aggregation with map-side combining, and the shuffle carries only
+    the projected columns."""
+    return (df.select(*cols) if cols else df).distinct()
