@@ -361,3 +361,33 @@ def test_greedy_chunks_match_sequential_scan(spark, seed, budget):
     df = spark.createDataFrame([(f"k{i:04d}", s) for i, s in enumerate(sizes)], "k string, s int")
     got = [r.chunk for r in greedy_chunks(df, [F.col("k")], F.col("s"), budget, num_partitions=7).orderBy("k").collect()]
     assert got == _greedy(sizes, budget)
+
+
+def test_apply_patches_matches_sequential_merge(spark):
+    rnd = random.Random(12)
+    keys = ["a", "b", "c"]
+
+    def val():
+        r = rnd.random()
+        if r < 0.2:
+            return None
+        if r < 0.5:
+            return {k: rnd.choice([1, None, "x", {"z": 1}]) for k in rnd.sample(keys, 2)}
+        return rnd.choice([1, "s", [1, 2], True])
+
+    targets = [(f"i{i}", json.dumps({k: val() for k in rnd.sample(keys, 2)}) if i % 4 else None) for i in range(12)]
+    patches = [(f"i{rnd.randint(0, 11)}", w, json.dumps({k: val() for k in rnd.sample(keys, rnd.randint(1, 3))}))
+               for w in range(60)]
+    tdf = spark.createDataFrame(targets, "item string, doc string")
+    pdf = spark.createDataFrame(patches, "item string, write_id int, patch string")
+    got = {r.item: json.loads(r.doc) for r in MP.apply_patches(tdf, pdf, ["item"]).collect()}
+    want = {}
+    for item, doc in targets:
+        mine = sorted((p for p in patches if p[0] == item), key=lambda p: p[1])
+        if not mine:
+            continue
+        cur = json.loads(doc) if doc else {}
+        for _, _, p in mine:
+            cur = MP.merge_patch_py(cur, json.loads(p))
+        want[item] = cur
+    assert got == want
