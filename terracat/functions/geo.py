@@ -78,18 +78,54 @@ def normalized_box(xmin, ymin, xmax, ymax) -> Column:
     )
 
 
-def box_tile_range(box: Column, z) -> Column:
+def _x_fraction(lon) -> Column:
+    return (clamp(lon, -180.0, 180.0) + 180.0) / 360.0
+
+
+def _y_fraction(lat) -> Column:
+    rad = F.radians(clamp(lat, -MAX_MERCATOR_LAT, MAX_MERCATOR_LAT))
+    return (1.0 - F.asinh(F.tan(rad)) / math.pi) / 2.0
+
+
+def _index_at(fraction: Column, z: int) -> Column:
+    n = 1 << z
+    return F.least(F.greatest(F.floor(fraction * float(n)), F.lit(0)), F.lit(n - 1)).cast("long")
+
+
+def box_tile_range(box: Column, z, max_zoom: int | None = None) -> Column:
     """struct<x0,x1,y0,y1> of the tiles a (normalized) box covers at zoom ``z``.
 
-    ``z`` may be an int or a column. y0 comes from the top edge (ymax).
+    ``z`` may be an int or a column. With ``max_zoom`` the corner indices are
+    computed once at that zoom and shifted down to ``z``: scaling by a power of
+    two is exact in floating point, so floor(f * 2^z) equals
+    floor(f * 2^max) >> (max - z). y0 comes from the top edge (ymax).
     """
-    zc = z if isinstance(z, Column) else F.lit(z)
-    return F.struct(
-        tile_x_dyn(box["xmin"], zc).alias("x0"),
-        tile_x_dyn(box["xmax"], zc).alias("x1"),
-        tile_y_dyn(box["ymax"], zc).alias("y0"),
-        tile_y_dyn(box["ymin"], zc).alias("y1"),
-    )
+    if max_zoom is None:
+        zc = z if isinstance(z, Column) else F.lit(z)
+        return F.struct(
+            tile_x_dyn(box["xmin"], zc).alias("x0"),
+            tile_x_dyn(box["xmax"], zc).alias("x1"),
+            tile_y_dyn(box["ymax"], zc).alias("y0"),
+            tile_y_dyn(box["ymin"], zc).alias("y1"),
+        )
+    shift = (F.lit(max_zoom) - (z if isinstance(z, Column) else F.lit(z))).cast("int")
+
+    def down(c: Column) -> Column:
+        return F.call_function("shiftright", c, shift).cast("int")
+
+    return F.struct(down(box["_x0"]).alias("x0"), down(box["_x1"]).alias("x1"),
+                    down(box["_y0"]).alias("y0"), down(box["_y1"]).alias("y1"))
+
+
+def box_corner_indices(box: Column, max_zoom: int) -> Column:
+    """Tile indices of a normalized box's corners at ``max_zoom`` plus the box itself,
+    for use with ``box_tile_range(..., max_zoom=...)``."""
+    return F.struct(box["xmin"].alias("xmin"), box["ymin"].alias("ymin"), box["xmax"].alias("xmax"),
+                    box["ymax"].alias("ymax"),
+                    _index_at(_x_fraction(box["xmin"]), max_zoom).alias("_x0"),
+                    _index_at(_x_fraction(box["xmax"]), max_zoom).alias("_x1"),
+                    _index_at(_y_fraction(box["ymax"]), max_zoom).alias("_y0"),
+                    _index_at(_y_fraction(box["ymin"]), max_zoom).alias("_y1"))
 
 
 def box_tile_count(rng: Column) -> Column:

@@ -20,16 +20,16 @@ def cap_for_zoom(z: Column) -> Column:
     return out
 
 
-def cover_tiles(df: DataFrame, box: Column, zooms: list[int] | Column) -> DataFrame:
+def cover_tiles(df: DataFrame, box: Column, zooms: list[int]) -> DataFrame:
     """Explode each row into every (z, x, y) its box covers at the given zooms.
 
-    Reversed corners are swapped and coordinates clamped before the tile maths.
+    Reversed corners are swapped and coordinates clamped before the tile maths;
+    corner indices are computed once at the highest zoom and shifted down.
     """
+    zmax = max(zooms)
     b = geo.normalized_box(box["xmin"], box["ymin"], box["xmax"], box["ymax"])
-    zs = F.array(*[F.lit(z) for z in zooms]) if isinstance(zooms, list) else zooms
-    out = df.withColumn("_box", b).withColumn("z", F.explode(zs))
-    rng = geo.box_tile_range(F.col("_box"), F.col("z"))
-    out = out.withColumn("_r", rng)
+    out = df.withColumn("_box", geo.box_corner_indices(b, zmax)).withColumn("z", F.explode(F.array(*[F.lit(z) for z in zooms])))
+    out = out.withColumn("_r", geo.box_tile_range(F.col("_box"), F.col("z"), max_zoom=zmax))
     out = out.withColumn("x", F.explode(F.sequence(F.col("_r.x0"), F.col("_r.x1"))))
     out = out.withColumn("y", F.explode(F.sequence(F.col("_r.y0"), F.col("_r.y1"))))
     return out.drop("_box", "_r")
@@ -38,9 +38,9 @@ def cover_tiles(df: DataFrame, box: Column, zooms: list[int] | Column) -> DataFr
 def clamp_zoom(box: Column, max_zoom: int, cap: int, min_zoom: int = 0) -> Column:
     """struct<max_zoom, tiles>: the largest zoom whose cumulative tile count over
     zooms min..z stays within ``cap`` (never below ``min_zoom``)."""
-    b = geo.normalized_box(box["xmin"], box["ymin"], box["xmax"], box["ymax"])
+    b = geo.box_corner_indices(geo.normalized_box(box["xmin"], box["ymin"], box["xmax"], box["ymax"]), max_zoom)
     counts = F.transform(F.sequence(F.lit(min_zoom), F.lit(max_zoom)),
-                         lambda z: geo.box_tile_count(geo.box_tile_range(b, z)))
+                         lambda z: geo.box_tile_count(geo.box_tile_range(b, z, max_zoom=max_zoom)))
     init = F.struct(F.lit(0).cast("long").alias("cum"), F.lit(min_zoom).alias("best"),
                     F.lit(None).cast("long").alias("best_cum"), F.lit(min_zoom).alias("z"))
 
@@ -65,10 +65,16 @@ def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
     return df.withColumn(pos_col, F.row_number().over(w)).filter(F.col(pos_col) <= k)
 
 
-def tile_array(box: Column, zoom: int) -> Column:
-    """array<struct<z,x,y>> of the tiles a box covers at one zoom (empty for a null box)."""
-    b = geo.normalized_box(box["xmin"], box["ymin"], box["xmax"], box["ymax"])
-    r = geo.box_tile_range(b, zoom)
+def tile_corners(box: Column, zoom: int) -> Column:
+    """Corner tile indices of a box at ``zoom`` (null box stays null); project this into
+    a column before ``tile_array`` so the per-tile lambdas only read its fields."""
+    b = geo.box_corner_indices(geo.normalized_box(box["xmin"], box["ymin"], box["xmax"], box["ymax"]), zoom)
+    return F.when(box.isNotNull(), b)
+
+
+def tile_array(corners: Column, zoom: int) -> Column:
+    """array<struct<z,x,y>> of the tiles spanned by ``tile_corners`` (empty when null)."""
+    r = geo.box_tile_range(corners, zoom, max_zoom=zoom)
     tiles = F.flatten(F.transform(F.sequence(r["x0"], r["x1"]), lambda x: F.transform(
         F.sequence(r["y0"], r["y1"]), lambda y: F.struct(F.lit(zoom).alias("z"), x.alias("x"), y.alias("y")))))
-    return F.when(box.isNotNull(), tiles).otherwise(F.array().cast("array<struct<z:int,x:int,y:int>>"))
+    return F.when(corners.isNotNull(), tiles).otherwise(F.array().cast("array<struct<z:int,x:int,y:int>>"))
