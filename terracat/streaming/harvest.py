@@ -17,7 +17,7 @@ from terracat.streaming.sources import read_stream, run_to_end
 
 
 def harvest_pages(spark: SparkSession, pages: str, schema: StructType, out: str,
-                  pages_per_batch: int = 1) -> DataFrame:
+                  pages_per_batch: int = 8) -> DataFrame:
     """Harvest the page files now present in ``pages`` into ``out/records``, with a
     cursor in ``out/cursor``; a later call with the same ``out`` takes only new pages."""
     s = read_stream(spark, pages, schema, pages_per_batch)
