@@ -35,24 +35,34 @@ def cover_tiles(df: DataFrame, box: Column, zooms: list[int]) -> DataFrame:
     return out.drop("_box", "_r")
 
 
-def clamp_zoom(box: Column, max_zoom: int, cap: int, min_zoom: int = 0) -> Column:
-    """struct<max_zoom, tiles>: the largest zoom whose cumulative tile count over
-    zooms min..z stays within ``cap`` (never below ``min_zoom``)."""
-    b = geo.box_corner_indices(geo.normalized_box(box["xmin"], box["ymin"], box["xmax"], box["ymax"]), max_zoom)
-    counts = F.transform(F.sequence(F.lit(min_zoom), F.lit(max_zoom)),
-                         lambda z: geo.box_tile_count(geo.box_tile_range(b, z, max_zoom=max_zoom)))
-    init = F.struct(F.lit(0).cast("long").alias("cum"), F.lit(min_zoom).alias("best"),
-                    F.lit(None).cast("long").alias("best_cum"), F.lit(min_zoom).alias("z"))
-
-    def step(acc, n):
-        cum = acc["cum"] + n
-        ok = cum <= cap
-        return F.struct(cum.alias("cum"), F.when(ok, acc["z"]).otherwise(acc["best"]).alias("best"),
-                        F.when(ok, cum).otherwise(acc["best_cum"]).alias("best_cum"), (acc["z"] + 1).alias("z"))
-
-    res = F.aggregate(counts, init, step)
-    first = F.element_at(counts, 1)
-    return F.struct(res["best"].alias("max_zoom"), F.coalesce(res["best_cum"], first).alias("tiles"))
+def clamp_zoom(df: DataFrame, box: str, max_zoom: int, cap: int, min_zoom: int = 0) -> DataFrame:
+    """Add ``max_zoom`` and ``tiles``: the largest zoom whose cumulative tile count over
+    zooms min..z stays within ``cap`` (never below ``min_zoom``), and that count.
+
+    The box corners' tile indices are computed once at ``max_zoom`` as plain
+    columns; each zoom's count is then a shift of those, and the zooms are
+    unrolled into columns so the whole projection stays in generated code.
+    """
+    b = F.col(box)
+    lo_x, hi_x = F.least(b["xmin"], b["xmax"]), F.greatest(b["xmin"], b["xmax"])
+    lo_y, hi_y = F.least(b["ymin"], b["ymax"]), F.greatest(b["ymin"], b["ymax"])
+    corners = df.select("*", geo._index_at(geo._x_fraction(lo_x), max_zoom).alias("_x0"),
+                        geo._index_at(geo._x_fraction(hi_x), max_zoom).alias("_x1"),
+                        geo._index_at(geo._y_fraction(hi_y), max_zoom).alias("_y0"),
+                        geo._index_at(geo._y_fraction(lo_y), max_zoom).alias("_y1"))
+    zooms = list(range(min_zoom, max_zoom + 1))
+    running = []
+    for z in zooms:
+        k = max_zoom - z
+        n = ((F.shiftright("_x1", k) - F.shiftright("_x0", k) + 1)
+             * (F.shiftright("_y1", k) - F.shiftright("_y0", k) + 1)).cast("long")
+        running.append(n if not running else running[-1] + n)
+    cum = corners.select(*df.columns, *[c.alias(f"_c{z}") for z, c in zip(zooms, running)])
+    fits = sum((F.col(f"_c{z}") <= cap).cast("int") for z in zooms)
+    best = F.greatest(fits - 1 + min_zoom, F.lit(min_zoom))
+    out = cum.select(*df.columns, best.alias("max_zoom"), F.array(*[F.col(f"_c{z}") for z in zooms]).alias("_cums"))
+    return out.select(*df.columns, F.col("max_zoom").cast("int").alias("max_zoom"),
+                      F.element_at("_cums", F.col("max_zoom") - min_zoom + 1).alias("tiles"))
 
 
 def top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, pos_col: str = "pos") -> DataFrame:

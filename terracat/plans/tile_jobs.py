@@ -41,9 +41,8 @@ ZOOM_CAP = 4096
 
 def zoom_clamp(spark: SparkSession, base: str) -> DataFrame:
     """Highest zoom (0-16) whose cumulative covered-tile count stays within 4096."""
-    f = live(_features(spark, base)).filter(F.col("bbox").isNotNull())
-    c = T.clamp_zoom(F.col("bbox"), 16, ZOOM_CAP)
-    return f.select("feature_uid", c["max_zoom"].cast("int").alias("max_zoom"), c["tiles"].cast("long").alias("tiles"))
+    f = live(_features(spark, base)).filter(F.col("bbox").isNotNull()).select("feature_uid", "bbox")
+    return T.clamp_zoom(f, "bbox", 16, ZOOM_CAP).select("feature_uid", "max_zoom", "tiles")
 
 
 def tile_feature_counts(spark: SparkSession, base: str) -> DataFrame:
