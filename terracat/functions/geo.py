@@ -322,3 +322,41 @@ def _le_hex8(v: Column) -> Column:
 def point_wkb(lon, lat) -> Column:
     """21-byte little-endian ISO WKB of a point: 0x01, uint32 1, x, y as float64."""
     return F.unhex(F.concat(F.lit("0101000000"), _le_hex8(_c(lon)), _le_hex8(_c(lat))))
+
+
+def _le_double(hex16: Column) -> Column:
+    """IEEE-754 double from 16 hex digits in little-endian byte order."""
+    be = F.concat(*[F.substring(hex16, 15 - 2 * k, 2) for k in range(8)])
+    return _be_double(be)
+
+
+def _be_double(hex16: Column) -> Column:
+    """IEEE-754 double from 16 hex digits in big-endian order (conv to base -10 is signed)."""
+    bits = F.conv(hex16, 16, -10).cast("long")
+    return F.reflect(F.lit("java.lang.Double"), F.lit("longBitsToDouble"), bits).cast("double")
+
+
+def wkb_point(wkb) -> Column:
+    """struct<lon, lat> of a 21-byte ISO WKB point (either byte order); null for other geometries."""
+    h = F.hex(_c(wkb))
+    little = F.substring(h, 1, 2) == "01"
+    gtype = F.when(little, F.substring(h, 3, 8) == "01000000").otherwise(F.substring(h, 3, 8) == "00000001")
+
+    def coord(start: int) -> Column:
+        part = F.substring(h, start, 16)
+        return F.when(little, _le_double(part)).otherwise(_be_double(part))
+
+    ok = (F.length(h) == 42) & gtype
+    return F.when(ok, F.struct(coord(11).alias("lon"), coord(27).alias("lat")))
+
+
+def wkt(geom_type: Column, lon: Column, lat: Column, rings: Column) -> Column:
+    """Well-known text of a point, a polygon's outer ring or a line string; null without a type."""
+    def num(c):
+        return F.regexp_replace(c.cast("string"), r"\.0$", "")
+
+    pts = F.concat_ws(", ", F.transform(rings, lambda p: F.concat(num(p["x"]), F.lit(" "), num(p["y"]))))
+    return (F.when((geom_type == "Point") & lon.isNotNull() & lat.isNotNull(),
+                   F.concat(F.lit("POINT ("), num(lon), F.lit(" "), num(lat), F.lit(")")))
+            .when((geom_type == "Polygon") & rings.isNotNull(), F.concat(F.lit("POLYGON (("), pts, F.lit("))")))
+            .when((geom_type == "LineString") & rings.isNotNull(), F.concat(F.lit("LINESTRING ("), pts, F.lit(")"))))
