@@ -146,3 +146,21 @@ def test_drain_fanout_delivers_each_event_once_per_subscription(spark):
     df.write.mode("append").parquet(src)
     got = sorted((r.event_id, r.subscription_id) for r in XS.drain_fanout(spark, src, subs, out).collect())
     assert got == [("e1", "s1"), ("e1", "s2"), ("e2", "s3")]
+
+
+def test_write_stream_deltas_resume_and_overlay(spark):
+    from terracat.streaming import write_streams as WS
+    src, out = _folder(), _folder()
+    t = dt.datetime(2025, 1, 1)
+    rows = [(1, 1, "c", "k", "a", None, "upsert", "{}", 0.0, 0.0, None, t, t), (2, 1, "c", "k", "b", None, "upsert", "{}", 0.0, 0.0, None, t, t),
+            (3, 2, "c", "k", "a", None, "delete", None, None, None, None, t, t), (4, 2, "c", "k", None, "n", "upsert", "{}", 0.0, 0.0, None, t, t),
+            (5, 3, "c", "k", "b", None, "patch", '{"x": 1}', None, None, None, t, t)]
+    df = spark.createDataFrame(rows, schemas.FEATURE_WRITES)
+    df.filter("batch_id = 1").write.mode("append").parquet(src)
+    WS.stream_upserts(spark, src, out)
+    df.filter("batch_id > 1").write.mode("append").parquet(src)
+    WS.stream_upserts(spark, src, out)
+    WS.stream_upserts(spark, src, out)
+    stored = spark.createDataFrame([("c", "k", "a"), ("c", "k", "z")], "catalog_id string, collection_id string, external_id string")
+    got = {r.external_id: (r.last_write_id, r.last_op) for r in WS.current_items(spark, stored, out).collect()}
+    assert got == {"a": (3, "delete"), "b": (5, "patch"), "z": (None, "stored")}
