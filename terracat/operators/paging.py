@@ -190,3 +190,107 @@ def prefix_max_before(df: DataFrame, order: list[Column], value: str, num_partit
     # One row per partition: bounded by the partition count.
     j = local.join(F.broadcast(prior), F.col("_pid") == F.col("_ppid"), "left")
     return j.select(*df.columns, F.greatest(F.col("_before"), F.col("_prior")).alias("_max_before"))
+
+
+def _neighbours_fn(group_cols: list[str], cols: list[str], carry_cols: list[str]):
+    """mapInPandas body over one sorted partition: previous/next value of ``cols`` and
+    the last non-null earlier value of ``carry_cols`` inside the group, plus edge markers."""
+    import pandas as pd
+    from pyspark import TaskContext
+
+    def fn(batches):
+        pid = TaskContext.get().partitionId()
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        if pdf.empty:
+            return
+        g = pdf.groupby(group_cols, sort=False, dropna=False)
+        out = {"_pid": pid}
+        for c in cols:
+            out[f"_prev_{c}"] = g[c].shift(1)
+            out[f"_next_{c}"] = g[c].shift(-1)
+        for c in carry_cols:
+            out[f"_last_{c}"] = g[c].transform(lambda s: s.shift(1).ffill())
+        pos = pd.Series(range(len(pdf)))
+        out["_edge"] = (pos == 0).map({True: "first", False: None})
+        out["_edge"] = out["_edge"].where(pos != len(pdf) - 1, "last" if len(pdf) > 1 else "only")
+        yield pdf.assign(**out)
+    return fn
+
+
+def neighbours_in_group(df: DataFrame, group: list[str], order: list[Column], cols: list[str] | None = None,
+                        carry: list[str] | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Add ``_prev_<c>``/``_next_<c>`` (neighbouring rows' values of ``cols``) and
+    ``_last_<c>`` (the last non-null earlier value of ``carry``), all within the group
+    in ``order`` — like lag/lead/last(ignorenulls) over a window, but a group
+    holding a large share of the rows is spread over many range partitions.
+
+    Rows at partition edges take their missing neighbour from a table of the first
+    and last row of every partition (bounded by the partition count, broadcast).
+    ``order`` must be a total order within each group.
+    """
+    from pyspark.sql import types as T
+    cols, carry = cols or [], carry or []
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = int(num_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group]
+    parted = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+    fields = {f.name: f for f in df.schema.fields}
+    extra = [T.StructField("_pid", T.IntegerType())]
+    extra += [T.StructField(f"_{k}_{c}", fields[c].dataType) for c in cols for k in ("prev", "next")]
+    extra += [T.StructField(f"_last_{c}", fields[c].dataType) for c in carry]
+    extra += [T.StructField("_edge", T.StringType())]
+    schema = T.StructType(parted.schema.fields + extra)
+    # Written once: the edge table and the rows must see the same partitioning.
+    local = parted.mapInPandas(_neighbours_fn(group, cols, carry), schema).checkpoint(eager=True)
+
+    edge_rows = local.filter(F.col("_edge").isNotNull())
+    gstruct = F.struct(*[F.col(g) for g in group])
+    firsts = edge_rows.filter(F.col("_edge").isin("first", "only")).select(
+        "_pid", gstruct.alias("_fg"), F.struct(*[F.col(c) for c in cols]).alias("_fv"))
+    lasts = edge_rows.filter(F.col("_edge").isin("last", "only")).select(
+        "_pid", gstruct.alias("_lg"), F.struct(*[F.col(c) for c in cols]).alias("_lv"),
+        F.struct(*[F.coalesce(F.col(c), F.col(f"_last_{c}")).alias(c) for c in carry]).alias("_lc"))
+    edges = firsts.join(lasts, "_pid")
+    w = Window.orderBy("_pid")
+    edges = edges.select(
+        "_pid", "_fg", "_lg",
+        F.lag("_lg").over(w).alias("_pg"), F.lag("_lv").over(w).alias("_pv"),
+        F.lead("_fg").over(w).alias("_ng"), F.lead("_fv").over(w).alias("_nv"))
+    if carry:
+        # Carry of a group into a partition: the newest non-null value it had in any
+        # earlier partition where it was the last group.
+        lc = lasts.select("_pid", "_lg", "_lc")
+        per_group = Window.partitionBy("_lg").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        carried = lc.select("_pid", "_lg", *[F.last(F.col(f"_lc.{c}"), ignorenulls=True).over(per_group).alias(f"_cv_{c}")
+                                             for c in carry])
+        # Each partition's first group takes the carry of the nearest earlier
+        # partition that ended in the same group.
+        prev_any = lc.select("_pid", "_lg", *[F.col(f"_lc.{c}").alias(f"_own_{c}") for c in carry]).join(
+            carried, ["_pid", "_lg"])
+        agg = prev_any.select("_pid", "_lg", *[F.coalesce(F.col(f"_own_{c}"), F.col(f"_cv_{c}")).alias(f"_upto_{c}")
+                                               for c in carry])
+        nearest = edges.select("_pid", "_fg").join(
+            agg.withColumnRenamed("_pid", "_apid"), F.col("_fg") == F.col("_lg"), "left") \
+            .filter(F.col("_apid").isNull() | (F.col("_apid") < F.col("_pid")))
+        pick = Window.partitionBy("_pid").orderBy(F.col("_apid").desc_nulls_last())
+        nearest = nearest.withColumn("_r", F.row_number().over(pick)).filter("_r = 1") \
+            .select("_pid", *[F.col(f"_upto_{c}").alias(f"_in_{c}") for c in carry])
+        edges = edges.join(nearest, "_pid", "left")
+    # Bounded by the partition count.
+    e = F.broadcast(edges.withColumnRenamed("_pid", "_epid"))
+    j = local.join(e, local["_pid"] == F.col("_epid"), "left")
+    gcur = gstruct
+    is_first = F.col("_edge").isin("first", "only")
+    is_last = F.col("_edge").isin("last", "only")
+    out = [F.col(c) for c in df.columns]
+    for c in cols:
+        out.append(F.when(is_first & (F.col("_pg") == gcur), F.col(f"_pv.{c}")).otherwise(F.col(f"_prev_{c}")).alias(f"_prev_{c}"))
+        out.append(F.when(is_last & (F.col("_ng") == gcur), F.col(f"_nv.{c}")).otherwise(F.col(f"_next_{c}")).alias(f"_next_{c}"))
+    for c in carry:
+        in_first_group = F.col("_fg") == gcur
+        out.append(F.coalesce(F.col(f"_last_{c}"), F.when(in_first_group, F.col(f"_in_{c}"))).alias(f"_last_{c}"))
+    return j.select(*out)

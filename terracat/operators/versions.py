@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terracat.operators.paging import neighbours_in_group
+
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[str], cols: list[str]) -> DataFrame:
     """Per key, the row greatest in ``order`` (a struct max: partial aggregation, no sort)."""
@@ -20,16 +22,17 @@ def close_versions(df: DataFrame, key: list[str], order: list[str], valid_from:
     """Set each version's end to the next version's start within its item.
 
     The last version keeps its stored end. Adds ``changed`` (null-safe). Rows
-    whose key has a null component pass through unchanged.
+    whose key has a null component pass through unchanged. The next version is
+    found by a range-partitioned neighbour scan, so one item with very many
+    versions is still spread over many tasks.
     """
     has_key = F.lit(True)
     for k in key:
         has_key = has_key & F.col(k).isNotNull()
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc() for c in order])
-    nxt = F.lead(F.col(valid_from)).over(w)
-    keyed = df.filter(has_key).withColumn("_new_to", F.coalesce(nxt, F.col(valid_to)))
+    keyed = neighbours_in_group(df.filter(has_key), key, [F.col(c).asc() for c in order], [valid_from])
+    keyed = keyed.withColumn("_new_to", F.coalesce(F.col(f"_next_{valid_from}"), F.col(valid_to)))
     keyed = keyed.withColumn("changed", ~F.col("_new_to").eqNullSafe(F.col(valid_to))) \
-        .withColumn(valid_to, F.col("_new_to")).drop("_new_to")
+        .withColumn(valid_to, F.col("_new_to")).drop("_new_to", f"_prev_{valid_from}", f"_next_{valid_from}")
     loose = df.filter(~has_key).withColumn("changed", F.lit(False))
     return keyed.unionByName(loose)
 
@@ -42,9 +45,8 @@ def new_versions(current: DataFrame, writes: DataFrame, key: list[str], effectiv
     ``order_col`` order) closes the open version at its effective instant and
     opens a new one. Returns (new version rows, closed stored rows).
     """
-    w = Window.partitionBy(*key).orderBy(order_col)
-    ws = writes.withColumn("_t", effective).withColumn("_next_t", F.lead("_t").over(w))
-    added = ws.select(*key, order_col, F.col("_t").alias("valid_from"), F.col("_next_t").alias("valid_to"))
+    ws = neighbours_in_group(writes.withColumn("_t", effective), key, [F.col(order_col).asc()], ["_t"])
+    added = ws.select(*key, order_col, F.col("_t").alias("valid_from"), F.col("_next__t").alias("valid_to"))
     first = ws.groupBy(*key).agg(F.min(F.struct(order_col, "_t")).alias("_f"))
     closed = current.join(first, key, "inner").withColumn("valid_to", F.col("_f._t")).drop("_f")
     return added, closed

@@ -391,3 +391,39 @@ def test_apply_patches_matches_sequential_merge(spark):
             cur = MP.merge_patch_py(cur, json.loads(p))
         want[item] = cur
     assert got == want
+
+
+def test_neighbours_in_group_match_window_functions(spark):
+    rnd = random.Random(21)
+    rows = [("hot", i, rnd.choice([None, "u", "d", None]), float(i)) for i in range(80)]
+    rows += [(f"g{i % 6}", i, rnd.choice([None, "u", "d"]), float(i)) for i in range(30)]
+    rows += [(None, 900 + i, "u" if i == 0 else None, 1.0) for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, t int, op string, v double")
+    got = {(r.g, r.t): (r._prev_v, r._next_v, r._last_op)
+           for r in P.neighbours_in_group(df, ["g"], [F.col("t")], ["v"], ["op"], num_partitions=7).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        grp = sorted((r for r in rows if r[0] == g), key=lambda r: r[1])
+        last = None
+        for i, r in enumerate(grp):
+            want[(g, r[1])] = (grp[i - 1][3] if i else None, grp[i + 1][3] if i + 1 < len(grp) else None, last)
+            if r[2] is not None:
+                last = r[2]
+    assert got == want
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_neighbours_carry_across_many_partitions(spark, seed):
+    rnd = random.Random(seed)
+    rows = [("hot", i, "u" if rnd.random() < 0.02 else None, float(i)) for i in range(200)]
+    rows += [("a", i, "d" if rnd.random() < 0.5 else None, float(i)) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, t int, op string, v double")
+    got = {(r.g, r.t): r._last_op for r in P.neighbours_in_group(df, ["g"], [F.col("t")], ["v"], ["op"], num_partitions=12).collect()}
+    want = {}
+    for g in ("hot", "a"):
+        last = None
+        for r in sorted((r for r in rows if r[0] == g), key=lambda r: r[1]):
+            want[(g, r[1])] = last
+            if r[2] is not None:
+                last = r[2]
+    assert got == want
