@@ -360,3 +360,19 @@ def wkt(geom_type: Column, lon: Column, lat: Column, rings: Column) -> Column:
                    F.concat(F.lit("POINT ("), num(lon), F.lit(" "), num(lat), F.lit(")")))
             .when((geom_type == "Polygon") & rings.isNotNull(), F.concat(F.lit("POLYGON (("), pts, F.lit("))")))
             .when((geom_type == "LineString") & rings.isNotNull(), F.concat(F.lit("LINESTRING ("), pts, F.lit(")"))))
+
+
+def box_predicate(name: str, bbox, minx: float, miny: float, maxx: float, maxy: float) -> Column:
+    """Box-to-box spatial predicate between a stored bbox and a query box:
+    intersects, disjoint, within, contains, touches (boundaries meet, interiors
+    do not) and overlaps (interiors meet, neither contains the other)."""
+    b = _c(bbox)
+    inter = (b["xmin"] <= maxx) & (b["xmax"] >= minx) & (b["ymin"] <= maxy) & (b["ymax"] >= miny)
+    interior = (b["xmin"] < maxx) & (b["xmax"] > minx) & (b["ymin"] < maxy) & (b["ymax"] > miny)
+    within = (b["xmin"] >= minx) & (b["xmax"] <= maxx) & (b["ymin"] >= miny) & (b["ymax"] <= maxy)
+    contains = (b["xmin"] <= minx) & (b["xmax"] >= maxx) & (b["ymin"] <= miny) & (b["ymax"] >= maxy)
+    table = {"intersects": inter, "disjoint": ~inter, "within": within, "contains": contains,
+             "touches": inter & ~interior, "overlaps": interior & ~within & ~contains}
+    if name not in table:
+        raise ValueError(f"unknown box predicate {name!r}")
+    return F.when(b.isNotNull(), table[name])
