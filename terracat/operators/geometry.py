@@ -198,3 +198,27 @@ def uuid5(namespace: str, name: Column) -> Column:
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4),
                        F.concat(F.lit("5"), F.substring(h, 14, 3)),
                        F.concat(variant, F.substring(h, 18, 3)), F.substring(h, 21, 12))
+
+
+def geojson_ring_bytes(rings) -> Column:
+    """UTF-8 size of a ring written as GeoJSON coordinates ([[x,y],...])."""
+    return F.octet_length(F.to_json(F.transform(_c(rings), lambda p: F.array(p["x"], p["y"]))))
+
+
+def fit_to_budget(rings, budget: int, ladder: list[float]) -> Column:
+    """struct<rings, tolerance, mode>: the ring snapped with the first grid size of
+    ``ladder`` whose GeoJSON coordinates fit in ``budget`` bytes ('original' when the
+    ring already fits, 'simplified' when a grid size does, else 'bbox' with the
+    ring's closed bounding box)."""
+    r = _c(rings)
+    out = F.when(geojson_ring_bytes(r) <= budget,
+                 F.struct(r.alias("rings"), F.lit(None).cast("double").alias("tolerance"), F.lit("original").alias("mode")))
+    for tol in ladder:
+        s = snap_to_grid(r, tol)
+        out = out.when(geojson_ring_bytes(s) <= budget,
+                       F.struct(s.alias("rings"), F.lit(float(tol)).alias("tolerance"), F.lit("simplified").alias("mode")))
+    from terracat.functions import geo
+    b = geo.ring_bbox(r)
+    box = F.array(*[F.struct(x.alias("x"), y.alias("y")) for x, y in [
+        (b["xmin"], b["ymin"]), (b["xmax"], b["ymin"]), (b["xmax"], b["ymax"]), (b["xmin"], b["ymax"]), (b["xmin"], b["ymin"])]])
+    return out.otherwise(F.struct(box.alias("rings"), F.lit(None).cast("double").alias("tolerance"), F.lit("bbox").alias("mode")))

@@ -104,3 +104,40 @@ r AS (SELECT t.z, t.x, t.y, t.feature_uid, s.lim,
       FROM t JOIN s ON t.z = s.z AND t.x = s.x AND t.y = s.y)
 SELECT z, x, y, feature_uid, CAST(pos AS INT) AS pos, CAST(lim AS BIGINT) AS tile_limit FROM r WHERE pos <= lim
 """
+
+
+# Coordinate budget per geometry and the grid sizes tried in order (degrees).
+GEOMETRY_BUDGET_BYTES = 256
+SNAP_LADDER = [1e-6, 1e-5, 1e-4, 1e-3, 1e-2]
+
+
+def geometry_budget_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Each ring fitted to a 256-byte GeoJSON coordinate budget: kept, snapped to the
+    first grid size that fits, or replaced by its bounding box."""
+    from terracat.operators import geometry as G
+    f = _features(spark, base).filter(F.col("rings").isNotNull())
+    fit = f.select("feature_uid", G.fit_to_budget(F.col("rings"), GEOMETRY_BUDGET_BYTES, SNAP_LADDER).alias("fit"))
+    return fit.select("feature_uid", "fit.mode", "fit.tolerance", F.size("fit.rings").alias("vertex_count"),
+                      G.geojson_ring_bytes(F.col("fit.rings")).alias("bytes"))
+
+
+def collection_search(spark: SparkSession, base: str, q: str = "parc",
+                      box: tuple[float, float, float, float] = (-20.0, 30.0, 40.0, 60.0)) -> DataFrame:
+    """Collections whose id contains q (case-insensitive) and whose live extent
+    intersects the box, with their item counts, across all catalogs."""
+    from terracat.operators import aggregations as A
+    from terracat.operators import search as S
+    ext = A.spatial_temporal_extent(live(_features(spark, base)).filter(F.col("bbox").isNotNull()),
+                                    ["catalog_id", "collection_id"])
+    minx, miny, maxx, maxy = geo.validate_bbox(box)
+    hit = S.contains_ci(F.col("collection_id"), q) & (F.col("xmin") <= maxx) & (F.col("xmax") >= minx) \
+        & (F.col("ymin") <= maxy) & (F.col("ymax") >= miny)
+    return ext.filter(hit).select("catalog_id", "collection_id", "item_count", "xmin", "ymin", "xmax", "ymax")
+
+
+COLLECTION_SEARCH_SQL = """
+WITH e AS (SELECT catalog_id, collection_id, count(*) AS item_count, min(bbox.xmin) AS xmin, min(bbox.ymin) AS ymin,
+                  max(bbox.xmax) AS xmax, max(bbox.ymax) AS ymax
+           FROM features WHERE deleted_at IS NULL AND lifecycle_status IS NULL AND bbox IS NOT NULL GROUP BY ALL)
+SELECT * FROM e WHERE contains(lower(collection_id), 'parc') AND xmin <= 40.0 AND xmax >= -20.0 AND ymin <= 60.0 AND ymax >= 30.0
+"""

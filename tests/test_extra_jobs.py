@@ -52,3 +52,15 @@ def test_properties_overflow_split(spark):
     rows = {r.feature_uid: r for r in df.select("feature_uid", known.alias("k"), extras.alias("e")).collect()}
     assert rows["f1"].k == {"name": '"a"'} and rows["f1"].e == {"src_1": '"x"', "zz": '{"k":1}'}
     assert rows["f2"].k is None and rows["f3"].k is None
+
+
+def test_fit_to_budget_modes(spark):
+    from terracat.operators import geometry as G
+    small = [{"x": 0.0, "y": 0.0}, {"x": 1.0, "y": 0.0}, {"x": 0.0, "y": 0.0}]
+    fine = [{"x": 10.123456789 + i * 1e-7, "y": 45.987654321} for i in range(12)]
+    big = [{"x": float(i), "y": float(i % 7)} for i in range(400)]
+    df = spark.createDataFrame([(1, small), (2, fine), (3, big)], "i int, r array<struct<x:double,y:double>>")
+    rows = {r.i: r.f for r in df.select("i", G.fit_to_budget(F.col("r"), 120, [1e-6, 1e-5, 1e-4]).alias("f")).collect()}
+    assert rows[1].mode == "original" and rows[1].tolerance is None
+    assert rows[2].mode == "simplified" and len(rows[2].rings) < len(fine)
+    assert rows[3].mode == "bbox" and [(p.x, p.y) for p in rows[3].rings] == [(0.0, 0.0), (399.0, 0.0), (399.0, 6.0), (0.0, 6.0), (0.0, 0.0)]
