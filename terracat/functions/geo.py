@@ -166,7 +166,8 @@ def geohash(lon, lat, precision: int) -> Column:
 def haversine_m(lon1, lat1, lon2, lat2, radius: float = EARTH_RADIUS_M) -> Column:
     """Great-circle distance in metres on a sphere."""
     p1, p2 = F.radians(_c(lat1)), F.radians(_c(lat2))
-    dphi = p2 - p1
+    # Differences are taken in degrees first: nearby doubles subtract exactly.
+    dphi = F.radians(_c(lat2) - _c(lat1))
     dlmb = F.radians(_c(lon2) - _c(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return 2 * radius * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
