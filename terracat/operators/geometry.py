@@ -205,19 +205,21 @@ def geojson_ring_bytes(rings) -> Column:
     return F.octet_length(F.to_json(F.transform(_c(rings), lambda p: F.array(p["x"], p["y"]))))
 
 
-def fit_to_budget(rings, budget: int, ladder: list[float]) -> Column:
+def fit_to_budget(rings, budget: int, ladder: list[float], snapped: list | None = None) -> Column:
     """struct<rings, tolerance, mode>: the ring snapped with the first grid size of
     ``ladder`` whose GeoJSON coordinates fit in ``budget`` bytes ('original' when the
     ring already fits, 'simplified' when a grid size does, else 'bbox' with the
-    ring's closed bounding box)."""
+    ring's closed bounding box). ``snapped`` may pass precomputed (ring, bytes)
+    columns for the ladder steps."""
+    from terracat.functions import geo
     r = _c(rings)
+    steps = snapped or [(snap_to_grid(r, t), None) for t in ladder]
     out = F.when(geojson_ring_bytes(r) <= budget,
                  F.struct(r.alias("rings"), F.lit(None).cast("double").alias("tolerance"), F.lit("original").alias("mode")))
-    for tol in ladder:
-        s = snap_to_grid(r, tol)
-        out = out.when(geojson_ring_bytes(s) <= budget,
+    for tol, (s, n) in zip(ladder, steps):
+        size = n if n is not None else geojson_ring_bytes(s)
+        out = out.when(size <= budget,
                        F.struct(s.alias("rings"), F.lit(float(tol)).alias("tolerance"), F.lit("simplified").alias("mode")))
-    from terracat.functions import geo
     b = geo.ring_bbox(r)
     box = F.array(*[F.struct(x.alias("x"), y.alias("y")) for x, y in [
         (b["xmin"], b["ymin"]), (b["xmax"], b["ymin"]), (b["xmax"], b["ymax"]), (b["xmin"], b["ymax"]), (b["xmin"], b["ymin"])]])

@@ -115,10 +115,23 @@ def geometry_budget_fit(spark: SparkSession, base: str) -> DataFrame:
     """Each ring fitted to a 256-byte GeoJSON coordinate budget: kept, snapped to the
     first grid size that fits, or replaced by its bounding box."""
     from terracat.operators import geometry as G
-    f = _features(spark, base).filter(F.col("rings").isNotNull())
-    fit = f.select("feature_uid", G.fit_to_budget(F.col("rings"), GEOMETRY_BUDGET_BYTES, SNAP_LADDER).alias("fit"))
-    return fit.select("feature_uid", "fit.mode", "fit.tolerance", F.size("fit.rings").alias("vertex_count"),
-                      G.geojson_ring_bytes(F.col("fit.rings")).alias("bytes"))
+    f = _features(spark, base).filter(F.col("rings").isNotNull()) \
+        .select("feature_uid", "rings", G.geojson_ring_bytes(F.col("rings")).alias("_b"))
+    fits = f.filter(F.col("_b") <= GEOMETRY_BUDGET_BYTES).select(
+        "feature_uid", F.lit("original").alias("mode"), F.lit(None).cast("double").alias("tolerance"),
+        F.size("rings").alias("vertex_count"), F.col("_b").alias("bytes"))
+    # Only rings over the budget go through the ladder; each snapped variant is
+    # projected once and then measured.
+    rest = f.filter(F.col("_b") > GEOMETRY_BUDGET_BYTES)
+    snapped = rest.select("feature_uid", "rings", *[G.snap_to_grid(F.col("rings"), t).alias(f"_s{i}")
+                                                    for i, t in enumerate(SNAP_LADDER)])
+    sized = snapped.select("*", *[G.geojson_ring_bytes(F.col(f"_s{i}")).alias(f"_n{i}") for i in range(len(SNAP_LADDER))])
+    fit = G.fit_to_budget(F.col("rings"), GEOMETRY_BUDGET_BYTES, SNAP_LADDER,
+                          snapped=[(F.col(f"_s{i}"), F.col(f"_n{i}")) for i in range(len(SNAP_LADDER))])
+    laddered = sized.select("feature_uid", fit.alias("fit")).select(
+        "feature_uid", "fit.mode", "fit.tolerance", F.size("fit.rings").alias("vertex_count"),
+        G.geojson_ring_bytes(F.col("fit.rings")).alias("bytes"))
+    return fits.unionByName(laddered)
 
 
 def collection_search(spark: SparkSession, base: str, q: str = "parc",
