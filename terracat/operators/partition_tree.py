@@ -1,9 +1,10 @@
 """Spatial partition tree: recursive widest-axis midpoint splits of item bounds.
 
 Each level is one distributed pass: node statistics are aggregated per node
-(one row per open node, and a node only stays open while it holds more than
-``max_items`` items, so the table is bounded by rows / max_items), broadcast,
-and every open item takes one more path digit. Finished items leave the loop.
+(one row per open node; a node only stays open while it holds more than
+``max_items`` items and a level has at most 2^depth nodes, so the table is
+bounded by min(rows / max_items, 2^max_depth)), broadcast, and every open item
+takes one more path digit. Finished items leave the loop.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ def partition_tree(items: DataFrame, id_col: str, max_items: int = 10_000, max_d
         nodes = nodes.withColumn("_axis_x", split_x).withColumn(
             "_mid", F.when(split_x, (F.col("nx0") + F.col("nx1")) / 2).otherwise((F.col("ny0") + F.col("ny1")) / 2))
         open_nodes = nodes.filter((F.col("_n") > max_items) & F.lit(depth < max_depth)).select("path", "_axis_x", "_mid")
-        # Open nodes each hold > max_items rows: at most rows / max_items of them.
+        # Open nodes each hold > max_items rows and a level has at most 2^depth
+        # nodes, so the table has at most min(rows / max_items, 2^max_depth) rows.
         side = cur.join(F.broadcast(open_nodes), "path", "left").withColumn(
             "_child", F.when(F.col("_mid").isNull(), F.lit(None)).when(
                 F.when(F.col("_axis_x"), F.col("_cx")).otherwise(F.col("_cy")) < F.col("_mid"), F.lit("0")).otherwise(F.lit("1")))

@@ -3,7 +3,7 @@ WKT geometry, the unknown-key overflow projection and a byte-budget tile cap."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracat.functions import geo
@@ -88,8 +88,16 @@ def tile_byte_budget(spark: SparkSession, base: str) -> DataFrame:
     cap = T.cap_for_zoom(F.col("z"))
     limit = F.least(cap.cast("long"), F.floor(F.lit(float(TILE_BYTE_BUDGET)) / F.greatest(F.col("avg_bytes"), F.lit(1.0))))
     stats = stats.withColumn("limit", limit)
-    w = Window.partitionBy("z", "x", "y").orderBy(F.col("rank").desc_nulls_last(), F.col("feature_uid").asc())
-    ranked = t.join(stats.select("z", "x", "y", "limit"), ["z", "x", "y"]).withColumn("pos", F.row_number().over(w))
+    # First cut every tile at the largest cap (a literal bound, which Spark applies
+    # as a group limit before the shuffle once the optimizer's threshold allows a
+    # limit that large), then at the tile's own limit.
+    max_cap = max(T.TILE_FEATURE_CAPS.values())
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(spark.conf.get(key, "1000")) < max_cap:
+        spark.conf.set(key, str(max_cap))
+    order = [F.col("rank").desc_nulls_last(), F.col("feature_uid").asc()]
+    top = T.top_per_group(t, ["z", "x", "y"], order, max_cap)
+    ranked = top.join(stats.select("z", "x", "y", "limit"), ["z", "x", "y"])
     return ranked.filter(F.col("pos") <= F.col("limit")).select("z", "x", "y", "feature_uid", F.col("pos").cast("int"),
                                                                 F.col("limit").cast("long").alias("tile_limit"))
 
