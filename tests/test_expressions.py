@@ -11,7 +11,7 @@ from terracat.functions import geo
 from terracat.functions import jsonprops as J
 from terracat.functions.text import scrub_pii
 from terracat.operators import filters as FL
-from terracat.sources.typing import text_kind
+from terracat.sources.text_typing import text_kind
 
 
 def test_json_members_distinguish_absent_null_and_types(spark):
