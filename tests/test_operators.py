@@ -427,3 +427,15 @@ def test_neighbours_carry_across_many_partitions(spark, seed):
             if r[2] is not None:
                 last = r[2]
     assert got == want
+
+
+def test_group_positions_two_keys_with_nulls(spark, small_batches):
+    rnd = random.Random(17)
+    rows = [(rnd.choice(["a", "b", None]), rnd.choice([1, 2, None]), rnd.random(), i) for i in range(120)]
+    df = spark.createDataFrame(rows, "g1 string, g2 int, v double, id int")
+    got = {r.id: r._pos for r in P.group_positions(df, ["g1", "g2"], [F.col("v"), F.col("id")], num_partitions=5).collect()}
+    want = {}
+    for key in {(r[0], r[1]) for r in rows}:
+        for pos, r in enumerate(sorted((r for r in rows if (r[0], r[1]) == key), key=lambda r: (r[2], r[3]))):
+            want[r[3]] = pos
+    assert got == want

@@ -164,3 +164,25 @@ def test_write_stream_deltas_resume_and_overlay(spark):
     stored = spark.createDataFrame([("c", "k", "a"), ("c", "k", "z")], "catalog_id string, collection_id string, external_id string")
     got = {r.external_id: (r.last_write_id, r.last_op) for r in WS.current_items(spark, stored, out).collect()}
     assert got == {"a": (3, "delete"), "b": (5, "patch"), "z": (None, "stored")}
+
+
+def test_harvest_resumes_from_the_cursor(spark):
+    from pyspark.sql import types as T
+    from terracat.streaming.harvest import harvest_pages
+    src, out = _folder(), _folder()
+    schema = T.StructType([T.StructField("feature_uid", T.StringType()), T.StructField("collection_id", T.StringType()),
+                           T.StructField("page", T.IntegerType())])
+    rows = [(f"u{c}{i:03d}", f"c{c}", i // 10) for c in range(2) for i in range(45)]
+    df = spark.createDataFrame(rows, schema)
+    first = df.filter(F.col("page") < 2)
+    for (c, p) in sorted({(r[1], r[2]) for r in rows if r[2] < 2}):
+        first.filter((F.col("collection_id") == c) & (F.col("page") == p)).coalesce(1).write.parquet(f"{src}/{c}-{p}")
+    harvest_pages(spark, f"{src}/*/*.parquet", schema, out, pages_per_batch=1)
+    for (c, p) in sorted({(r[1], r[2]) for r in rows if r[2] >= 2}):
+        df.filter((F.col("collection_id") == c) & (F.col("page") == p)).coalesce(1).write.parquet(f"{src}/{c}-{p}")
+    got = harvest_pages(spark, f"{src}/*/*.parquet", schema, out, pages_per_batch=1).collect()
+    again = harvest_pages(spark, f"{src}/*/*.parquet", schema, out, pages_per_batch=1).collect()
+    assert sorted((r.feature_uid, r.collection_id, r.page) for r in got) == sorted(rows)
+    assert len(again) == len(rows)
+    cursor = spark.read.parquet(f"{out}/cursor").select("collection_id", "page", "done").collect()
+    assert sorted((r.collection_id, r.page) for r in cursor) == sorted({(r[1], r[2]) for r in rows})
