@@ -8,7 +8,6 @@ sets to a shared file system.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -16,10 +15,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "terracat") -> SparkSession:
-    """Create (or reuse) a session configured the way the library expects."""
+                  app_name: str = "terracat", checkpoint_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session configured the way the library expects.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, which Spark reads only when
+    the session is built.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -45,36 +51,23 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _context(spark: SparkSession):
-    """The SparkContext of a classic session; None where the session has none."""
-    try:
-        return spark.sparkContext
-    except Exception:
-        return None
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared scratch folder of the cluster (``spark.checkpoint.dir``).
 
-    When the session names none (a laptop or a test), a fresh local folder is
-    created and registered, so later reads of the setting agree.
+    A cluster must name one, since executors do not see each other's disks. Only a
+    local session that names none gets a fresh temporary folder of its own.
     """
-    sc = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc is not None:
-        root = sc.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="terracat-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if sc is not None and sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="terracat-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the shared scratch root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new, unique folder name for one run of ``job`` under the shared scratch root."""
+    return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

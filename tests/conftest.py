@@ -8,9 +8,8 @@ from terracat.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=8, app_name="terracat-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="terracat-test-"))
+    s = build_session("local[4]", shuffle_partitions=8, app_name="terracat-tests",
+                      checkpoint_dir=tempfile.mkdtemp(prefix="terracat-test-"))
     yield s
 
 
