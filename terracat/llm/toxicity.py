@@ -7,9 +7,8 @@ altogether. Words spelled out letter by letter are read as one.
 
 A text is described by its similarity to a set of landmark words (Nystrom landmarks): for
 each landmark, that of the most similar word in the whole text. Landmarks are the words that
-tell toxic from other labelled texts best. A linear support vector machine with squared
-hinge loss is trained on these similarities after they are whitened by the kernel among the
-landmarks.
+tell toxic from other labelled texts best. A support vector machine with squared hinge loss
+is trained on these similarities, so its plane is a weighted sum of kernel values.
 
 Training uses a bounded sample of labelled texts; scoring reads every whole text.
 """
@@ -178,11 +177,11 @@ def telling_words(rows: DataFrame, limit: int) -> list[str]:
     return [r.word for r in counts.orderBy((gain * F.signum(F.col("t") / F.col("n") - rate)).desc(), "word").limit(limit).collect()]
 
 
-def separate(x: np.ndarray, toxic: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
+def separate(x: np.ndarray, toxic: np.ndarray, cost: float = 100.0) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear machine with squared hinge loss, both labels weighing the
     same, by Newton steps."""
     y, full = np.where(toxic, 1.0, -1.0), np.column_stack([x, np.ones(len(x))]).astype(np.float64)
-    each = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum())) * cost * 100
+    each = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum())) * cost
     damp = np.diag(np.append(np.ones(x.shape[1]), 1e-3))
 
     def loss(w: np.ndarray) -> float:
@@ -219,10 +218,8 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
         return None
     slots, table = landmark_table(words)
     seen = rows.select("toxic", _described(rows, F.col("text"), slots, table).alias("x")).collect()
-    values, axes = np.linalg.eigh((table.T @ table).astype(np.float64))
-    whiten = (axes / np.sqrt(np.maximum(values, 1e-2))) @ axes.T
-    plane, bias = separate(np.array([r.x for r in seen], dtype=np.float64) @ whiten, np.array([r.toxic == 1 for r in seen]))
-    return ToxicityModel(slots, table, whiten @ plane, bias)
+    plane, bias = separate(np.array([r.x for r in seen], dtype=np.float64), np.array([r.toxic == 1 for r in seen]))
+    return ToxicityModel(slots, table, plane, bias)
 
 
 def _described(df: DataFrame, text: Column, slots: np.ndarray, table: np.ndarray) -> Column:
