@@ -26,10 +26,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terracat.llm.frames import kept
+from terracat.llm.frames import joinable, kept
 
 STRIDE = 1 << 20
 PLACE_BITS = 22
@@ -217,32 +217,46 @@ def without_spans(text: str | None, spans: list[tuple[int, int]]) -> tuple[int,
     return len(data), int(gone.sum()), removed_runs, np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
 
 
+def _whole_copies(docs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, leads) of the texts of at least ``length`` bytes that occur more than once."""
+    long_ones = docs.filter(F.octet_length("text") >= length).select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    digests = kept(long_ones)
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("lead"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return kept(digests.join(groups, "digest").select("doc_id", (F.col("doc_id") == F.col("lead")).alias("leads")))
+
+
 def repeated_spans(docs: DataFrame, length: int, anchor: int) -> DataFrame:
-    """(doc_id, first, last) byte ranges, end excluded, that together cover what repeats.
-    ``docs`` has doc_id and text."""
-    found = _runs_of(docs, length, anchor)
-    counted = found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("lead"))
-    anchors = counted.groupBy(F.col("anchor").alias("key")).agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds")).filter(F.col("all") > 1)
-    shared = kept(counted.join(anchors, F.col("anchor") == F.col("key")).select("anchor", "whole", "n", "lead", "kinds"))
-    met = kept(found.join(shared, ["anchor", "whole"]).select("doc_id", "spot", "anchor", "n", "lead", "kinds"))
+    """(doc_id, first, last) byte ranges, end excluded, that together cover what repeats; they may
+    end behind the text. ``docs`` has doc_id and text.
+
+    Of texts that repeat as a whole, only one takes part in the search for further partners.
+    """
+    copies = _whole_copies(docs, length)
+    single = docs.join(joinable(copies.filter(~F.col("leads")).select("doc_id")), "doc_id", "left_anti")
+    near, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
+    met = kept(_runs_of(single, length, anchor)
+               .withColumn("all", F.count(F.lit(1)).over(near)).withColumn("mixed", F.min("whole").over(near) != F.max("whole").over(near))
+               .filter("all > 1").withColumn("n", F.count(F.lit(1)).over(same)).withColumn("lead", F.min("doc_id").over(same))
+               .select("doc_id", "spot", "anchor", "mixed", (F.col("n") > 1).alias("certain"), (F.col("doc_id") == F.col("lead")).alias("leads")))
     start = F.shiftright("spot", 16)
-    certain = met.filter("n > 1").select("doc_id", start.alias("first"), (start + F.col("spot").bitwiseAND(F.lit(255)) + length - 1).alias("last"))
-    unsure = met.filter("kinds > 1 and (n = 1 or doc_id = lead)")
-    spots = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("spot", "anchor")).alias("spots"))
+    certain = met.filter("certain").select("doc_id", start.alias("first"), (start + F.col("spot").bitwiseAND(F.lit(255)) + length - 1).alias("last"))
+    spots = met.filter("mixed and leads").groupBy("doc_id").agg(F.collect_list(F.struct("spot", "anchor")).alias("spots"))
     pieces = _cut(docs.join(spots, "doc_id"), length)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = pieces.repartition(parts, "anchor").sortWithinPartitions("anchor")
-    return certain.union(ordered.mapInPandas(_sorter(length), "doc_id long, first long, last long"))
+    sorted_out = ordered.mapInPandas(_sorter(length), "doc_id long, first long, last long")
+    return certain.union(sorted_out).union(copies.select("doc_id", F.lit(0).cast("long"), F.lit(1 << 62)))
 
 
 def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200, anchor: int = 100) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept_bytes) for every row of ``docs``.
 
     A null text counts as empty. Matches never cross documents, and all strings are judged on
-    the input. Rows that repeat a doc_id count as further copies of that document.
+    the input. Rows that repeat a doc_id, or have none, count as copies of one document.
     ``length`` is at most 255.
     """
-    source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    none = -(1 << 63)
+    source = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(none)).alias("doc_id"), F.col(text).alias("text"))
     spans = repeated_spans(source, length, anchor).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")
@@ -253,4 +267,5 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
             rows.append((size, removed, count, hashlib.sha256(left).hexdigest(), left))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_bytes"])
 
-    return source.join(spans, "doc_id", "left").select("doc_id", rest("text", "spans").alias("r")).select("doc_id", "r.*")
+    return source.join(spans, "doc_id", "left").select(F.nullif("doc_id", F.lit(none)).alias("doc_id"), rest("text", "spans").alias("r")) \
+        .select("doc_id", "r.*")
