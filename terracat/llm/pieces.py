@@ -32,7 +32,7 @@ PART = re.compile(" +[^ ]*")
 NEVER = np.int64(1) << 30
 #: A word gets up to so many different segmentations for one seed.
 VARIANTS = 4
-CHUNK = 6_000_000
+CHUNK = 3_000_000
 SLOT_BITS = 19
 
 
@@ -219,14 +219,19 @@ def _chunks(texts: list[str | None]) -> Iterator[list[str | None]]:
 
 
 def encode(spark: SparkSession, text: Column, vocab: Vocabulary, dropout: float = 0.0, seed: int = 0) -> Column:
-    """An array<int> column with the ids of each whole text."""
+    """A struct column for each whole text: its ``ids``, and ``lossless``, whether they decode to
+    the same text again."""
     shared = spark.sparkContext.broadcast(vocab)
 
-    @F.pandas_udf("array<int>")
-    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, lossless boolean")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.Series([x for some in _chunks(texts.tolist()) for x in encode_texts(some, shared.value, dropout, seed)],
-                            index=texts.index, dtype=object)
+            ids, same = [], []
+            for some in _chunks(texts.tolist()):
+                found = encode_texts(some, shared.value, dropout, seed)
+                ids += found
+                same += [decode_ids(x, shared.value) == t for x, t in zip(found, some, strict=True)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "lossless": same}).set_index(texts.index)
 
     return coded(text)
 

@@ -41,9 +41,8 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every text with merge-dropout, and whether they decode to it again."""
     vocab = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     coded = _documents(spark, folder, "doc_id", "text") \
-        .withColumn("ids", pieces.encode(spark, F.col("text"), vocab, DROPOUT, SEED))
-    return coded.select("doc_id", "ids", F.size("ids").alias("n_ids"),
-                        pieces.decode(spark, F.col("ids"), vocab).eqNullSafe(F.col("text")).alias("lossless"))
+        .select("doc_id", pieces.encode(spark, F.col("text"), vocab, DROPOUT, SEED).alias("coded"))
+    return coded.select("doc_id", "coded.ids", F.size("coded.ids").alias("n_ids"), "coded.lossless")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
