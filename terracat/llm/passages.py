@@ -103,7 +103,7 @@ def _regroup(group: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """Sort by group and key: the order, and the groups of equal pairs in that order."""
     order = np.lexsort((key, group))
     g, k = group[order], key[order]
-    return order, np.cumsum(np.concatenate(([False], (g[1:] != g[:-1]) | (k[1:] != k[:-1]))))
+    return order, np.cumsum(np.concatenate(([False], (g[1:] != g[:-1]) | (k[1:] != k[:-1]))))[:len(g)]
 
 
 def repeated_suffixes(text: np.ndarray, at: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
