@@ -32,7 +32,7 @@ PART = re.compile(" +[^ ]*")
 NEVER = np.int64(1) << 30
 #: A word gets up to so many different segmentations for one seed.
 VARIANTS = 4
-CHUNK = 3_000_000
+CHUNK = 1_000_000
 SLOT_BITS = 19
 
 
