@@ -22,17 +22,19 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 MARK = "▁"
 PART = re.compile(" +[^ ]*")
 NEVER = np.int64(1) << 30
 #: A word gets up to so many different segmentations for one seed.
 VARIANTS = 4
-CHUNK = 1_000_000
+CHUNK = 2_000_000
 SLOT_BITS = 19
 
 
@@ -174,13 +176,14 @@ def _as_bytes(s: np.ndarray, counts: np.ndarray, vocab: Vocabulary) -> tuple[np.
     return out, np.diff(ends)
 
 
-def encode_texts(texts: list[str | None], vocab: Vocabulary, dropout: float = 0.0, seed: int = 0) -> list[np.ndarray | None]:
-    """The ids of each text; null stays null and an empty text has none."""
+def encode_texts(texts: list[str | None], vocab: Vocabulary, dropout: float = 0.0, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and where each text's ids start, with the end added. Null
+    and empty texts have none."""
     split = [PART.findall(" " + t) if t else [] for t in texts]
     parts = np.array([len(x) for x in split], dtype=np.int64)
     flat = [p for x in split for p in x]
     if not flat:
-        return [None if t is None else np.zeros(0, np.int32) for t in texts]
+        return np.zeros(0, np.int32), np.zeros(len(texts) + 1, dtype=np.int64)
     number: defaultdict[str, int] = defaultdict(count().__next__)
     codes = np.fromiter(map(number.__getitem__, flat), np.int64, len(flat))
     distinct = list(number)
@@ -194,55 +197,41 @@ def encode_texts(texts: list[str | None], vocab: Vocabulary, dropout: float = 0.
     starts, size = (np.cumsum(sizes) - sizes)[which], sizes[which]
     ends = np.cumsum(size)
     out = ids[np.arange(ends[-1]) + np.repeat(starts - (ends - size), size)].astype(np.int32)
-    cuts = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(parts)))]
-    return [None if t is None else out[a:b] for t, a, b in zip(texts, cuts[:-1], cuts[1:], strict=True)]
+    return out, np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(parts)))]
 
 
-def decode_ids(ids: np.ndarray | None, vocab: Vocabulary) -> str | None:
+def decode_ids(ids: np.ndarray, vocab: Vocabulary) -> str:
     """The text that ``ids`` came from."""
-    if ids is None:
-        return None
     return b"".join(map(vocab.bytes_of.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
-def _chunks(texts: list[str | None]) -> Iterator[list[str | None]]:
-    """Consecutive runs of texts with about CHUNK characters, so that memory stays bounded."""
-    some, size = [], 0
-    for t in texts:
-        some.append(t)
-        size += len(t or "")
-        if size >= CHUNK:
-            yield some
-            some, size = [], 0
-    if some:
-        yield some
-
-
-def encode(spark: SparkSession, text: Column, vocab: Vocabulary, dropout: float = 0.0, seed: int = 0) -> Column:
-    """A struct column for each whole text: its ``ids``, and ``lossless``, whether they decode to
-    the same text again."""
-    shared = spark.sparkContext.broadcast(vocab)
-
-    @F.pandas_udf("ids array<int>, lossless boolean")
-    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            ids, same = [], []
-            for some in _chunks(texts.tolist()):
-                found = encode_texts(some, shared.value, dropout, seed)
-                ids += found
-                same += [decode_ids(x, shared.value) == t for x, t in zip(found, some, strict=True)]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "lossless": same}).set_index(texts.index)
-
-    return coded(text)
-
-
-def decode(spark: SparkSession, ids: Column, vocab: Vocabulary) -> Column:
-    """The text of an array<int> column of ids."""
-    shared = spark.sparkContext.broadcast(vocab)
-
-    @F.pandas_udf("string")
-    def read(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for rows in batches:
-            yield pd.Series([decode_ids(x, shared.value) for x in rows], index=rows.index, dtype=object)
-
-    return read(ids)
+def encode(docs: DataFrame, vocab: Vocabulary, text: str = "text", dropout: float = 0.0, seed: int = 0) -> DataFrame:
+    """``docs`` without ``text``, with the piece ``ids`` of each whole text, their number ``n_ids``,
+    and ``lossless``, whether they decode to the text again.
+
+    A null text has null ids, an empty one none. Columns of ``docs`` named like a new column
+    are replaced. Results leave in batches of a bounded number of characters.
+    """
+    new = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("n_ids", T.IntegerType()).add("lossless", T.BooleanType())
+    others = [c for c in docs.columns if c.lower() not in {text.lower(), *new.names}]
+    shared = docs.sparkSession.sparkContext.broadcast(vocab)
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            first = 0
+            while first < batch.num_rows:
+                done = ends[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(ends, done + CHUNK)))
+                part = batch.slice(first, last - first)
+                texts = part.column(0).to_pylist()
+                ids, at = encode_texts(texts, shared.value, dropout, seed)
+                null = np.array([t is None for t in texts])
+                same = [t is None or decode_ids(ids[a:b], shared.value) == t for t, a, b in zip(texts, at[:-1], at[1:], strict=True)]
+                found = [pa.ListArray.from_arrays(pa.array(at, pa.int32(), mask=np.append(null, False)), pa.array(ids)),
+                         pa.array(np.diff(at), pa.int32(), mask=null), pa.array(same)]
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], *found], names=[*others, *new.names])
+                first = last
+
+    schema = T.StructType([docs.schema[c] for c in others] + new.fields)
+    return docs.select(text, *others).mapInArrow(coded, schema)

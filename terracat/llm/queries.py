@@ -40,9 +40,7 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every text with merge-dropout, and whether they decode to it again."""
     vocab = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    coded = _documents(spark, folder, "doc_id", "text") \
-        .select("doc_id", pieces.encode(spark, F.col("text"), vocab, DROPOUT, SEED).alias("coded"))
-    return coded.select("doc_id", "coded.ids", F.size("coded.ids").alias("n_ids"), "coded.lossless")
+    return pieces.encode(_documents(spark, folder, "doc_id", "text"), vocab, dropout=DROPOUT, seed=SEED)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,5 +38,4 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The piece ids of every document, with merge-dropout."""
     vocab = pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    coded = docs.select("doc_id", "source", pieces.encode(spark, F.col("text"), vocab, DROPOUT, SEED).alias("coded"))
-    return coded.select("doc_id", "source", "coded.ids", F.size("coded.ids").alias("n_ids"), "coded.lossless")
+    return pieces.encode(docs.select("doc_id", "source", "text"), vocab, dropout=DROPOUT, seed=SEED)
