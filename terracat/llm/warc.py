@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 SCHEMA = ("warc_type string, record_id string, refers_to string, target_uri string, date string, content_type string, "
           "source_headers map<string,string>, source_digest string, block_digest string, content_length long, block string")
 
-_UNSEEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|$)")
-_BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre|hr|title)\b[^>]*>")
+_UNSEEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<(script|style|noscript|template|head|title)\b.*?(?:</\1\s*>|$)")
+_BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre|hr)\b[^>]*>")
 _TAG = re.compile(r"<[^>]*>")
 _TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title")
 _LINK = re.compile(r"""(?is)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
