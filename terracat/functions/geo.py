@@ -231,8 +231,14 @@ def _edges(rings, fn, init, merge=None):
 
 
 def signed_area(rings) -> Column:
-    """Shoelace signed area (counter-clockwise positive) of a ring as stored."""
-    s = _edges(rings, lambda acc, a, b: acc + (a["x"] * b["y"] - b["x"] * a["y"]), F.lit(0.0))
+    """Shoelace signed area (counter-clockwise positive) of a ring as stored.
+
+    Coordinates are taken from the first vertex, so small rings far from the origin keep
+    their digits.
+    """
+    o = F.try_element_at(_c(rings), F.lit(1))
+    s = _edges(rings, lambda acc, a, b: acc + ((a["x"] - o["x"]) * (b["y"] - o["y"]) - (b["x"] - o["x"]) * (a["y"] - o["y"])),
+               F.lit(0.0))
     return s / 2.0
 
 

@@ -8,6 +8,7 @@ sorting or recursion per ring, run as Arrow-batched pandas UDFs on numpy.
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 import math
 
 import numpy as np
@@ -25,18 +26,21 @@ def _c(c) -> Column:
 
 
 def area_centroid(rings) -> Column:
-    """struct<x, y>: area-weighted centroid of a ring (signed-area formula)."""
+    """struct<x, y>: area-weighted centroid of a ring (signed-area formula), with coordinates
+    taken from the first vertex."""
     r = _c(rings)
+    o = F.try_element_at(r, F.lit(1))
     init = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
 
     def step(acc, p, q):
-        cr = p["x"] * q["y"] - q["x"] * p["y"]
-        return F.struct((acc["a"] + cr).alias("a"), (acc["cx"] + (p["x"] + q["x"]) * cr).alias("cx"),
-                        (acc["cy"] + (p["y"] + q["y"]) * cr).alias("cy"))
+        px, py, qx, qy = p["x"] - o["x"], p["y"] - o["y"], q["x"] - o["x"], q["y"] - o["y"]
+        cr = px * qy - qx * py
+        return F.struct((acc["a"] + cr).alias("a"), (acc["cx"] + (px + qx) * cr).alias("cx"),
+                        (acc["cy"] + (py + qy) * cr).alias("cy"))
 
     s = geo._edges(r, step, init)
     a = s["a"] / 2.0
-    return F.when(a != 0, F.struct((s["cx"] / (6.0 * a)).alias("x"), (s["cy"] / (6.0 * a)).alias("y")))
+    return F.when(a != 0, F.struct((o["x"] + s["cx"] / (6.0 * a)).alias("x"), (o["y"] + s["cy"] / (6.0 * a)).alias("y")))
 
 
 def distinct_vertex_mean(rings) -> Column:
@@ -166,16 +170,22 @@ def _canonical(v):
         return {k: _canonical(v[k]) for k in sorted(v)}
     if isinstance(v, list):
         return [_canonical(x) for x in v]
-    if isinstance(v, float) and v.is_integer() and abs(v) < 2 ** 53:
-        return int(v)
+    if isinstance(v, Decimal):
+        if v.adjusted() > 300:
+            return str(v.normalize())
+        return int(v) if v == v.to_integral_value() else float(v)
     return v
 
 
+def _no_number(name: str):
+    raise ValueError(f"{name} is no JSON value")
+
+
 def _canonical_json_batch(docs: pd.Series) -> pd.Series:
     out = []
     for d in docs:
         try:
-            v = json.loads(d) if isinstance(d, str) else None
+            v = json.loads(d, parse_float=Decimal, parse_constant=_no_number) if isinstance(d, str) else None
         except ValueError:
             v = None
         out.append(None if v is None and d is None or v is None else

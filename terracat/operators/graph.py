@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from terracat.session import checkpoint_root
 
 
-def transitive_closure(edges: DataFrame, src: str = "parent", dst: str = "child",
-                       max_depth: int = 1000) -> DataFrame:
+def transitive_closure(edges: DataFrame, src: str = "parent", dst: str = "child") -> DataFrame:
     """All (ancestor, descendant, depth) pairs reachable by one or more edges.
 
     Breadth-first: each round joins the newest frontier with the edges and
@@ -18,11 +17,11 @@ def transitive_closure(edges: DataFrame, src: str = "parent", dst: str = "child"
     round's result is checkpointed to the shared folder to cut lineage.
     """
     checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct().cache()
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct().checkpoint()
     seen = e.select("a", "b", F.lit(1).alias("depth")).checkpoint()
     frontier = seen
     depth = 1
-    while depth < max_depth:
+    while True:
         depth += 1
         step = frontier.alias("f").join(e.alias("e"), F.col("f.b") == F.col("e.a")) \
             .select(F.col("f.a").alias("a"), F.col("e.b").alias("b")).distinct()

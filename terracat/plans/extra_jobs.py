@@ -50,9 +50,11 @@ def feature_export_csv(spark: SparkSession, base: str, out: str | None = None) -
     rows = f.select("feature_uid", *[J.text_value(v, k).alias(k) for k in CSV_PROPERTIES],
                     geo.wkt(F.col("geom_type"), F.col("lon"), F.col("lat"), F.col("rings")).alias("geometry_wkt"))
     target = out or run_folder(spark, "feature_export_csv")
-    rows.write.mode("overwrite").option("header", True).option("escape", '"').csv(target)
+    # Blanks at the ends of a value belong to it.
+    plain = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.mode("overwrite").options(**plain).csv(target)
     schema = "feature_uid string, " + ", ".join(f"{k} string" for k in CSV_PROPERTIES) + ", geometry_wkt string"
-    return spark.read.option("header", True).option("escape", '"').schema(schema).csv(target)
+    return spark.read.options(**plain).schema(schema).csv(target)
 
 
 # Members of a feature's properties known to the collection schema; reserved
@@ -92,9 +94,6 @@ def tile_byte_budget(spark: SparkSession, base: str) -> DataFrame:
     # as a group limit before the shuffle once the optimizer's threshold allows a
     # limit that large), then at the tile's own limit.
     max_cap = max(T.TILE_FEATURE_CAPS.values())
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if int(spark.conf.get(key, "1000")) < max_cap:
-        spark.conf.set(key, str(max_cap))
     order = [F.col("rank").desc_nulls_last(), F.col("feature_uid").asc()]
     top = T.top_per_group(t, ["z", "x", "y"], order, max_cap)
     ranked = top.join(stats.select("z", "x", "y", "limit"), ["z", "x", "y"])
@@ -148,7 +147,7 @@ def collection_search(spark: SparkSession, base: str, q: str = "parc",
     intersects the box, with their item counts, across all catalogs."""
     from terracat.operators import aggregations as A
     from terracat.operators import search as S
-    ext = A.spatial_temporal_extent(live(_features(spark, base)).filter(F.col("bbox").isNotNull()),
+    ext = A.spatial_temporal_extent(live(_features(spark, base)),
                                     ["catalog_id", "collection_id"])
     minx, miny, maxx, maxy = geo.validate_bbox(box)
     hit = S.contains_ci(F.col("collection_id"), q) & (F.col("xmin") <= maxx) & (F.col("xmax") >= minx) \
@@ -159,6 +158,6 @@ def collection_search(spark: SparkSession, base: str, q: str = "parc",
 COLLECTION_SEARCH_SQL = """
 WITH e AS (SELECT catalog_id, collection_id, count(*) AS item_count, min(bbox.xmin) AS xmin, min(bbox.ymin) AS ymin,
                   max(bbox.xmax) AS xmax, max(bbox.ymax) AS ymax
-           FROM features WHERE deleted_at IS NULL AND lifecycle_status IS NULL AND bbox IS NOT NULL GROUP BY ALL)
+           FROM features WHERE deleted_at IS NULL AND lifecycle_status IS NULL GROUP BY ALL)
 SELECT * FROM e WHERE contains(lower(collection_id), 'parc') AND xmin <= 40.0 AND xmax >= -20.0 AND ymin <= 60.0 AND ymax >= 30.0
 """
