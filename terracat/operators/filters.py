@@ -136,11 +136,17 @@ def interval_overlap_days(a, b, valid_from="valid_from", valid_to="valid_to") ->
 
 def datetime_in_interval(dt: Column, start: Column, end: Column, low, high) -> Column:
     """An item's instant lies in [low, high]; without one, its [start, end] range
-    overlaps it (a null bound is open; all three null never match)."""
-    lo, hi = F.lit(low), F.lit(high)
-    instant = dt.isNotNull() & (dt >= lo) & (dt <= hi)
+    overlaps it (a null bound is open; all three null never match). ``low`` or
+    ``high`` may be None for an interval that is open on that side."""
+    def from_low(c: Column) -> Column:
+        return F.lit(True) if low is None else c >= F.lit(low)
+
+    def to_high(c: Column) -> Column:
+        return F.lit(True) if high is None else c <= F.lit(high)
+
+    instant = dt.isNotNull() & from_low(dt) & to_high(dt)
     ranged = dt.isNull() & (start.isNotNull() | end.isNotNull()) & (
-        start.isNull() | (start <= hi)) & (end.isNull() | (end >= lo))
+        start.isNull() | to_high(start)) & (end.isNull() | from_low(end))
     return instant | ranged
 
 

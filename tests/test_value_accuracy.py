@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terracat.functions import geo
-from terracat.operators import geometry
+from terracat.operators import filters, geometry
 from terracat.operators.graph import transitive_closure
 from terracat.plans import extra_jobs
 from terracat.sources.tables import live, read_table
@@ -46,3 +46,14 @@ def test_equal_numbers_have_equal_canonical_text(spark):
     df = spark.createDataFrame([('{"a": 1e20}',), ('{"a": 100000000000000000000}',), ('{"a": NaN}',), ('{"a": 0.5}',)], "d string")
     got = [r.c for r in df.select(geometry.canonical_json("d").alias("c")).collect()]
     assert got == ['{"a":100000000000000000000}'] * 2 + [None, '{"a":0.5}']
+
+
+def test_datetime_interval_may_be_open(spark):
+    rows = [(1, "2024-01-05", None, None), (2, None, "2024-01-01", "2024-01-03"), (3, None, None, None), (4, None, "2024-01-07", None)]
+    df = spark.createDataFrame(rows, "id int, d string, s string, e string")
+
+    def ids(low, high):
+        return {r.id for r in df.filter(filters.datetime_in_interval(F.col("d"), F.col("s"), F.col("e"), low, high)).collect()}
+
+    assert ids("2024-01-04", None) == {1, 4} and ids(None, "2024-01-04") == {2}
+    assert ids("2024-01-02", "2024-01-05") == {1, 2} and ids(None, None) == {1, 2, 4}
