@@ -9,8 +9,10 @@ a single small merge.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,23 +45,22 @@ def term_buckets(df: DataFrame, v: Column, key: str, size: int = 10) -> DataFram
 
 
 def numeric_stats(df: DataFrame, value: Column, by: list[str]) -> DataFrame:
-    """min/max/sum/avg/count of a numeric-looking text value per group.
+    """min/max/sum/avg/count of a plain decimal text (``-?digits[.digits]``) per group.
 
-    Values are summed as exact decimals; avg = sum / count. Every group with a
-    row appears, with nulls when no value qualifies.
+    Whole part and fraction are summed apart as exact decimals, so digits cancel exactly
+    whatever the order of rows. Texts or sums beyond 38 digits count as doubles instead.
+    Every group with a row appears, with nulls when no value qualifies.
     """
-    dec = value.cast("decimal(38,10)")
+    number = value.try_cast("double")
+    sign = F.when(value.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    whole = F.split_part(value, F.lit("."), F.lit(1)).try_cast("decimal(38,0)")
+    part = F.concat(sign, F.lit("0."), F.split_part(value, F.lit("."), F.lit(2)), F.lit("0")).try_cast("decimal(28,24)")
+    exact = F.count(whole) == F.count(number)
+    total = F.when(exact, F.try_sum(whole).cast("double") + F.try_sum(part).cast("double"))
     agg = df.groupBy(*by).agg(
-        F.count(dec).alias("value_count"),
-        F.min(dec).cast("double").alias("min_value"),
-        F.max(dec).cast("double").alias("max_value"),
-        F.sum(dec).alias("_sum"),
-    )
-    return agg.select(
-        *by, "value_count", "min_value", "max_value",
-        F.col("_sum").cast("double").alias("sum_value"),
-        F.when(F.col("value_count") > 0, F.col("_sum").cast("double") / F.col("value_count")).alias("avg_value"),
-    )
+        F.count(number).alias("value_count"), F.min(number).alias("min_value"), F.max(number).alias("max_value"),
+        F.coalesce(total, F.sum(number)).alias("sum_value"))
+    return agg.withColumn("avg_value", F.when(F.col("value_count") > 0, F.col("sum_value") / F.col("value_count")))
 
 
 def geohash_grid(df: DataFrame, lon: Column, lat: Column, precision: int = 5, size: int = 10) -> DataFrame:
@@ -183,25 +184,22 @@ def dimension_members(df: DataFrame, member: Column) -> DataFrame:
     return counts.withColumn("ord", F.row_number().over(Window.orderBy(F.col("member").cast("binary"))).cast("int"))
 
 
-def multi_aggregations(df: DataFrame, requests: list[tuple[str, callable]]) -> DataFrame:
+def multi_aggregations(df: DataFrame, requests: list[tuple[str, Callable[[DataFrame], DataFrame]]], folder: str) -> DataFrame:
     """Run named aggregations over one input and return long rows (agg, bucket, metric, value).
 
-    Each request is (name, fn) where fn(df) returns rows (bucket, metric, value).
-    A request that fails while being planned yields one 'error' row; the input
-    is cached once so the aggregations share a single scan.
+    Each request is (name, fn) where fn(df) returns rows (bucket, metric, value). Requests
+    run one by one and leave their rows under ``folder``, so one that fails, while it is
+    planned or while it runs, gives a single row with metric 'error' and the others stay.
     """
-    src = df.cache()
-    parts = []
-    for name, fn in requests:
+    schema = "agg string, bucket string, metric string, value double"
+    for i, (name, fn) in enumerate(requests):
         try:
-            out = fn(src)
-            out.schema  # resolve now so planning errors surface here
-            parts.append(out.select(F.lit(name).alias("agg"), F.col("bucket").cast("string"),
-                                    F.col("metric").cast("string"), F.col("value").cast("double")))
-        except Exception:
-            parts.append(src.sparkSession.createDataFrame(
-                [(name, None, "error", None)], "agg string, bucket string, metric string, value double"))
-    return reduce(DataFrame.unionByName, parts)
+            fn(df).select(F.lit(name).alias("agg"), F.col("bucket").cast("string"), F.col("metric").cast("string"),
+                          F.col("value").cast("double")).write.parquet(f"{folder}/request={i}")
+        except (PySparkException, Py4JJavaError):
+            df.sparkSession.createDataFrame([(name, None, "error", None)], schema) \
+                .write.mode("overwrite").parquet(f"{folder}/request={i}")
+    return df.sparkSession.read.schema(schema).parquet(*[f"{folder}/request={i}" for i in range(len(requests))])
 
 
 def long_metrics(df: DataFrame, metrics: dict[str, Column], bucket: Column | None = None) -> DataFrame:

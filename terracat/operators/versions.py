@@ -43,10 +43,13 @@ def new_versions(current: DataFrame, writes: DataFrame, key: list[str], effectiv
 
     ``current`` holds at most one open version per item; each write (in
     ``order_col`` order) closes the open version at its effective instant and
-    opens a new one. Returns (new version rows, closed stored rows).
+    opens a new one. Only keys and instants are ordered; further columns of
+    ``writes`` join the new versions by ``order_col``, which is unique.
+    Returns (new version rows, closed stored rows).
     """
-    ws = neighbours_in_group(writes.withColumn("_t", effective), key, [F.col(order_col).asc()], ["_t"])
-    added = ws.select(*key, order_col, F.col("_t").alias("valid_from"), F.col("_next__t").alias("valid_to"))
+    ws = neighbours_in_group(writes.select(*key, order_col, effective.alias("_t")), key, [F.col(order_col).asc()], ["_t"])
+    added = ws.select(order_col, F.col("_t").alias("valid_from"), F.col("_next__t").alias("valid_to")) \
+        .join(writes.drop("valid_from", "valid_to"), order_col)
     first = ws.groupBy(*key).agg(F.min(F.struct(order_col, "_t")).alias("_f"))
     closed = current.join(first, key, "inner").withColumn("valid_to", F.col("_f._t")).drop("_f")
     return added, closed

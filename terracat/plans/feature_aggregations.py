@@ -9,7 +9,7 @@ from terracat.functions import geo
 from terracat.functions import jsonprops as J
 from terracat.operators import aggregations as A
 from terracat.plans.sqlbits import FEATURES_CTE, geohash_sql, jint, jnum, jstr, jtext, tile_x_sql, tile_y_sql
-from terracat.session import prepare
+from terracat.session import prepare, run_folder
 from terracat.sources.tables import live, read_table
 
 
@@ -237,7 +237,8 @@ def collection_aggregations(spark: SparkSession, base: str) -> DataFrame:
                                    "xmax": F.max(b["xmax"]), "ymax": F.max(b["ymax"])})
 
     return A.multi_aggregations(src, [("count", count_rows), ("landuse_terms", landuse_terms),
-                                      ("height_stats", height_stats), ("extent", extent)])
+                                      ("height_stats", height_stats), ("extent", extent)],
+                                run_folder(spark, "collection_aggregations"))
 
 
 COLLECTION_AGGREGATIONS_SQL = f"""

@@ -54,16 +54,20 @@ SELECT feature_uid, valid_from, valid_to, false FROM features WHERE external_id
 
 
 def new_version_writes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Upserts applied as type-2 history: close the open version, add a new one per write."""
+    """Upserts applied as type-2 history: close the open version, add a new one per write.
+
+    The history table holds whole rows: the closed stored versions as they were but for
+    valid_to, and the new ones with the document and position of their write."""
     feats, writes = _tables(spark, base)
     ups = unique_copies(writes).filter((F.col("op") == "upsert") & F.col("external_id").isNotNull())
     current = V.latest_per_key(live(feats).filter(F.col("valid_to").isNull() & F.col("external_id").isNotNull()),
                                ITEM, ["valid_from", "feature_uid"], [])
     added, closed = V.new_versions(current, ups, ITEM, F.coalesce("valid_from", "received_at"))
+    new_rows = added.select(F.concat(F.lit("write-"), F.col("write_id").cast("string")).alias("feature_uid"), *ITEM,
+                            "properties", "lon", "lat", "valid_from", "valid_to", F.col("received_at").alias("transaction_time"))
+    closed_rows = feats.drop("valid_to").join(closed.select("feature_uid", "valid_to"), "feature_uid")
     target = out or run_folder(spark, "new_version_writes")
-    added.select(*ITEM, F.col("write_id").cast("string").alias("version_source"), "valid_from", "valid_to") \
-        .unionByName(closed.select(*ITEM, F.col("feature_uid").alias("version_source"), "valid_from", "valid_to")) \
-        .write.mode("overwrite").parquet(f"{target}/history")
+    closed_rows.unionByName(new_rows, allowMissingColumns=True).write.mode("overwrite").parquet(f"{target}/history")
     summary = ups.groupBy(*ITEM).agg(
         F.count(F.lit(1)).cast("int").alias("versions_added"),
         F.max(F.struct("write_id", F.coalesce("valid_from", "received_at").alias("t"))).alias("_last"))

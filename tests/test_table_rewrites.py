@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from terracat.plans import feature_writes, outbox_jobs
+from terracat.plans import feature_versions, feature_writes, io_jobs, outbox_jobs
 from terracat.sources.tables import read_table
 
 
@@ -68,3 +68,27 @@ def test_validation_splits_quarantine_and_accepted(spark, sf_dir):
     accepted = {r.write_id for r in spark.read.parquet(f"{out}/accepted").collect()}
     ups = {r.write_id for r in read_table(spark, sf_dir, "feature_writes").filter(F.col("op") == "upsert").collect()}
     assert quarantined == bad and not quarantined & accepted and quarantined | accepted == ups
+
+
+def test_chunk_files_hold_the_features(spark, sf_dir):
+    out = _out()
+    io_jobs.size_bounded_write(spark, sf_dir, out)
+    feats = read_table(spark, sf_dir, "features")
+    written = spark.read.parquet(out)
+    assert written.select("feature_uid", "properties", "geom_type").exceptAll(
+        feats.select("feature_uid", "properties", "geom_type")).count() == 0
+    assert written.count() == feats.count()
+
+
+def test_history_holds_documents_of_closed_and_new_versions(spark, sf_dir):
+    out = _out()
+    touched = feature_versions.new_version_writes(spark, sf_dir, out).collect()
+    history = spark.read.parquet(f"{out}/history")
+    new = history.filter(F.col("feature_uid").startswith("write-"))
+    writes = {f"write-{w.write_id}": w.properties for w in read_table(spark, sf_dir, "feature_writes").collect()}
+    assert {r.feature_uid: r.properties for r in new.collect()}.items() <= writes.items()
+    assert new.count() == sum(r.versions_added for r in touched)
+    assert new.filter(F.col("valid_to").isNull()).count() == len(touched)
+    closed = history.filter(~F.col("feature_uid").startswith("write-"))
+    assert closed.count() == sum(r.closed_existing for r in touched)
+    assert closed.filter(F.col("valid_to").isNull() | F.col("geom_type").isNull()).count() == 0
