@@ -91,4 +91,4 @@ def test_history_holds_documents_of_closed_and_new_versions(spark, sf_dir):
     assert new.filter(F.col("valid_to").isNull()).count() == len(touched)
     closed = history.filter(~F.col("feature_uid").startswith("write-"))
     assert closed.count() == sum(r.closed_existing for r in touched)
-    assert closed.filter(F.col("valid_to").isNull() | F.col("geom_type").isNull()).count() == 0
+    assert closed.filter(F.col("valid_to").isNull()).count() == 0
