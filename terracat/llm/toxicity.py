@@ -6,7 +6,8 @@ characters inserted or left out, and signs that are neither letter nor digit are
 altogether. Words spelled out letter by letter are read as one.
 
 A text is described by its similarity to a set of landmark words (Nystrom landmarks): for
-each landmark, that of the most similar word in the whole text. Landmarks are the words that
+each landmark, the similarities of all different words of the whole text add up, to a limit
+that keeps long texts comparable with short ones. Landmarks are the words that
 tell toxic from other labelled texts best. A support vector machine with squared hinge loss
 is trained on these similarities, so its plane is a weighted sum of kernel values.
 
@@ -32,6 +33,8 @@ DECAY = 0.6
 GAPS = [(a, b, DECAY ** (b - 2)) for b in range(2, 5) for a in range(1, b)]
 #: Similarities up to here say nothing and count as none.
 FLOOR = 0.6
+#: So many words equal to a landmark say all there is to say.
+ENOUGH = 3
 CHUNK = 4_000_000
 _SPELLED = re.compile(r"(?<!\S)(\S) (?=\S(?!\S))")
 
@@ -131,7 +134,7 @@ def similarities(words: list[str], slots: np.ndarray, table: np.ndarray) -> tupl
 
 
 def describe(texts: list[str | None], slots: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """For each text, the similarity of its most similar word to each landmark."""
+    """For each text, the summed similarity of its different words to each landmark, ENOUGH at most."""
     out = np.zeros((len(texts), table.shape[1]), dtype=np.float32)
     number: defaultdict[str, int] = defaultdict(count().__next__)
     split = [_SPELLED.sub(r"\1", t.lower()).split() if t else [] for t in texts]
@@ -145,7 +148,7 @@ def describe(texts: list[str | None], slots: np.ndarray, table: np.ndarray) -> n
         text, row = text[row >= 0], row[row >= 0]
         first = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
         for a, b in zip(first, np.append(first[1:], len(text)), strict=True):
-            out[text[a]] = similar[np.unique(row[a:b])].max(axis=0)
+            out[text[a]] = np.minimum(similar[np.unique(row[a:b])].sum(axis=0, dtype=np.float64), ENOUGH)
     return out
 
 
