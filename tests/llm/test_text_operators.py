@@ -105,6 +105,14 @@ def test_recurring_templates_go_and_other_lines_stay(spark):
     assert got == {i: t.split("\n")[0] + "\n" for i, t, _ in rows} | {90: None, 91: ""}
 
 
+def test_lines_of_copied_texts_and_of_one_table_stay(spark):
+    copied = "The ferry to the island leaves at noon\nand comes back before the sun goes down"
+    table = "\n".join(f"Bolt number {i} costs two coins" for i in range(30))
+    rows = [*((i, copied) for i in range(25)), (50, table)]
+    got = {r.doc_id: r.text for r in lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(rows)
+
+
 def test_languages_and_odd_rows(spark, sf_dir, odd):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang")
     held = queries.languages(spark, sf_dir).filter("held_out").join(docs, "doc_id")
