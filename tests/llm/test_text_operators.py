@@ -113,6 +113,14 @@ def test_lines_of_copied_texts_and_of_one_table_stay(spark):
     assert got == dict(rows)
 
 
+@pytest.mark.parametrize("count", [900, 4000])
+def test_fields_stay_variable_when_their_values_are_common(spark, count):
+    names, cities = (["".join(random.Random(i + n).choices("abcdefgh", k=7)) for i in range(40)] for n in (0, 1000))
+    rows = [(i, f"Read more about {names[i % 40]} in the {cities[i // 40 % 40]} section here") for i in range(count)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.text for r in lines.drop_recurring_lines(docs).collect()} == {""}
+
+
 def test_languages_and_odd_rows(spark, sf_dir, odd):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang")
     held = queries.languages(spark, sf_dir).filter("held_out").join(docs, "doc_id")
