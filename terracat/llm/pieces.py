@@ -3,13 +3,14 @@ decoding it again without loss.
 
 A text is cut before each run of blanks; no merge crosses such a cut. Every part has an
 agenda of candidate merges, best score first and leftmost among equals. With dropout, a
-candidate taken from the agenda is skipped if a hash keyed by the seed, the part's variant,
-its place and its two pieces falls below the rate. The same seed always gives the same
-pieces; other seeds, and other occurrences of a word, give others. All of them decode to
-the text. Characters outside the vocabulary become bytes.
-
-Batches are processed as arrays: each round takes the best candidate of every distinct part
-at once, so there is no loop over characters or words.
+candidate taken from the agenda is skipped if a hash keyed by the seed, the text, the part's
+position in it and the number of candidates taken before falls below the rate. So every
+occurrence of a word is drawn by itself, and the same seed always gives the same pieces. All
+of them decode to the text. Characters outside the vocabulary become bytes.
+
+Batches are processed as arrays: each round takes the best candidate of every part at once,
+so there is no loop over characters or words. Occurrences of a word that skip the same
+candidates are processed once.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from pyspark.sql import types as T
 MARK = "▁"
 PART = re.compile(" +[^ ]*")
 NEVER = np.int64(1) << 30
-#: A word gets up to so many different segmentations for one seed.
-VARIANTS = 4
+#: Occurrences of a word with fewer skips than this share their work if they skip alike.
+SHARED_SKIPS = 2
 CHUNK = 2_000_000
 SLOT_BITS = 19
 
@@ -105,12 +106,29 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _segment(parts: list[str], variant: np.ndarray, vocab: Vocabulary, dropout: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all ``parts`` in a row, and how many each part has."""
+def _skips(keys: np.ndarray, step: int, dropout: float) -> np.ndarray:
+    """Whether the occurrences with these ``keys`` skip the candidate they take at ``step``."""
+    return _mixed(keys + np.uint64(step * 0x9E3779B97F4A7C15 % (1 << 64))) < np.uint64(min(dropout, 1.0) * (2**64 - 2**12))
+
+
+def _next_skip(keys: np.ndarray, start: np.ndarray, steps: np.ndarray, dropout: float) -> np.ndarray:
+    """The first step from ``start`` and before ``steps`` that each occurrence skips, or -1."""
+    found, left, step = np.full(len(keys), -1), np.flatnonzero(start < steps), 0
+    while len(left):
+        hit = _skips(keys[left], step, dropout) & (start[left] <= step)
+        found[left[hit]] = step
+        step += 1
+        left = left[~hit & (steps[left] > step)]
+    return found
+
+
+def _segment(parts: list[str], keys: np.ndarray, until: np.ndarray, vocab: Vocabulary,
+             dropout: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols of all ``parts`` in a row, how many each part has, and how many candidates it
+    took. ``keys`` decide what is skipped at the steps before ``until``; later none is."""
     lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
     s = vocab.char_id[np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
     unit = np.repeat(np.arange(len(parts)), lengths)
-    place = np.arange(len(s)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     rank, whole = np.full(len(s), NEVER), np.zeros(len(s), dtype=np.int64)
 
     def look_up(at: np.ndarray) -> None:
@@ -126,6 +144,7 @@ def _segment(parts: list[str], variant: np.ndarray, vocab: Vocabulary, dropout:
 
     look_up(np.arange(len(s)))
     done_s, done_unit = [], []
+    steps, step = np.zeros(len(parts), dtype=np.int64), 0
     while len(s):
         first = np.flatnonzero(np.concatenate(([True], unit[1:] != unit[:-1])))
         best = np.minimum.reduceat((rank << 32) | np.arange(len(s)), first)
@@ -136,11 +155,10 @@ def _segment(parts: list[str], variant: np.ndarray, vocab: Vocabulary, dropout:
             gone = np.repeat(~busy, np.diff(np.append(first, len(s))))
             done_s.append(s[gone])
             done_unit.append(unit[gone])
+            steps[unit[first[~busy]]] = step
         at = at[busy]
         if dropout > 0 and len(at):
-            key = (s[at] * 0x110000 + s[at + 1]).astype(np.uint64) ^ _mixed(
-                ((place[at] << 8) + variant[unit[at]]).astype(np.uint64) + np.uint64(seed % (1 << 32) << 32))
-            skipped = _mixed(key) < np.uint64(min(dropout, 1.0) * (2**64 - 2**12))
+            skipped = _skips(keys[unit[at]], step, dropout) & (step < until[unit[at]])
             rank[at[skipped]] = NEVER
             at = at[~skipped]
         s[at] = whole[at]
@@ -150,12 +168,13 @@ def _segment(parts: list[str], variant: np.ndarray, vocab: Vocabulary, dropout:
         stale[before[unit[before] == unit[before + 1]]] = True
         rank[stale] = NEVER
         stay = ~gone
-        s, unit, place, rank, whole, stale = s[stay], unit[stay], place[stay], rank[stay], whole[stay], stale[stay]
+        s, unit, rank, whole, stale = s[stay], unit[stay], rank[stay], whole[stay], stale[stay]
         look_up(np.flatnonzero(stale))
+        step += 1
     if not done_s:
-        return s, np.zeros(len(parts), dtype=np.int64)
+        return s, np.zeros(len(parts), dtype=np.int64), steps
     owner = np.concatenate(done_unit)
-    return np.concatenate(done_s)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(parts))
+    return np.concatenate(done_s)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(parts)), steps
 
 
 def _as_bytes(s: np.ndarray, counts: np.ndarray, vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -187,13 +206,33 @@ def encode_texts(texts: list[str | None], vocab: Vocabulary, dropout: float = 0.
     number: defaultdict[str, int] = defaultdict(count().__next__)
     codes = np.fromiter(map(number.__getitem__, flat), np.int64, len(flat))
     distinct = list(number)
-    variant = np.zeros(len(flat), dtype=np.int64)
+    keys = np.zeros(len(flat), dtype=np.uint64)
     if dropout > 0:
-        own = np.array([xxhash.xxh64_intdigest((t or "").encode("utf-8", "replace"), 0) for t in texts], dtype=np.uint64)
+        own = np.array([xxhash.xxh64_intdigest((t or "").encode("utf-8", "replace"), seed % (1 << 64)) for t in texts], dtype=np.uint64)
         turn = np.arange(len(flat)) - np.repeat(np.cumsum(parts) - parts, parts)
-        variant = (_mixed(np.repeat(own, parts) + turn.astype(np.uint64)) % np.uint64(VARIANTS)).astype(np.int64)
-    which, cases = pd.factorize(codes * VARIANTS + variant)
-    ids, sizes = _as_bytes(*_segment([distinct[i] for i in (cases // VARIANTS).tolist()], cases % VARIANTS, vocab, dropout, seed), vocab)
+        keys = _mixed(np.repeat(own, parts) + turn.astype(np.uint64))
+    # Each pass settles the occurrences that skip nothing more; the last one draws to the end.
+    which, until = np.zeros(len(flat), dtype=np.int64), np.zeros(len(flat), dtype=np.int64)
+    left, group, found, total = np.arange(len(flat)), codes, [], 0
+    for skips in range(SHARED_SKIPS + 1):
+        if skips == SHARED_SKIPS:
+            group, until[left] = np.arange(len(left)), NEVER
+        cases, one = np.unique(group, return_index=True)
+        case = np.searchsorted(cases, group)
+        some = left[one]
+        *coded, steps = _segment([distinct[i] for i in codes[some].tolist()], keys[some], until[some], vocab, dropout)
+        found.append(_as_bytes(*coded, vocab))
+        which[left] = case + total
+        total += len(cases)
+        if dropout <= 0 or skips == SHARED_SKIPS:
+            break
+        skip = _next_skip(keys[left], until[left], steps[case], dropout)
+        more = skip >= 0
+        left, group = left[more], case[more] * (steps.max() + 1) + skip[more]
+        until[left] = skip[more] + 1
+        if not len(left):
+            break
+    ids, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
     starts, size = (np.cumsum(sizes) - sizes)[which], sizes[which]
     ends = np.cumsum(size)
     out = ids[np.arange(ends[-1]) + np.repeat(starts - (ends - size), size)].astype(np.int32)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -43,6 +45,13 @@ def test_dropout_is_lossless_and_repeatable(vocab, dropout):
         assert [x.tolist() for x in first] != [x.tolist() for x in other]
 
 
+def test_every_occurrence_of_a_word_is_drawn_by_itself(vocab):
+    (whole,), (ids,) = ids_of(["extraordinary"], vocab), ids_of(["extraordinary " * 20000], vocab, dropout=0.1, seed=1)
+    blank = np.array([b.startswith(b" ") for b in vocab.bytes_of])
+    forms = Counter(tuple(x.tolist()) for x in np.split(ids, np.flatnonzero(blank[ids])))
+    assert len(forms) > 50 and forms[tuple(whole.tolist())] > 4000
+
+
 def test_frame_keeps_nulls_and_other_columns(spark, vocab):
     rows = [(1, None, "n", 7), (2, "", "e", 8), (3, "some text", None, 9), (3, "some text", None, 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, N_IDS int")
