@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SCHEMA = ("warc_type string, record_id string, refers_to string, target_uri string, date string, content_type string, "
           "source_headers map<string,string>, source_digest string, block_digest string, content_length long, block string")
 
-_UNSEEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<(script|style|noscript|template|head|title)\b.*?(?:</\1\s*>|$)")
+_UNSEEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|$)")
 _BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre|hr)\b[^>]*>")
 _TAG = re.compile(r"<[^>]*>")
 _TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title")
@@ -56,13 +56,25 @@ def parse_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return first, headers, payload
 
 
+def _unpacked(payload: bytes) -> bytes:
+    """The content of a gzip payload, up to where it is cut off or damaged."""
+    try:
+        return gzip.decompress(payload)
+    except (OSError, EOFError, zlib.error):
+        out, member = [], zlib.decompressobj(31)
+    for i in range(len(payload)):
+        member = zlib.decompressobj(31) if member.eof else member
+        try:
+            out.append(member.decompress(payload[i:i + 1]))
+        except zlib.error:
+            break
+    return b"".join(out)
+
+
 def _decoded(payload: bytes, headers: dict[str, str]) -> str:
     """The payload as text; what can't be unpacked or decoded is read as far as it goes."""
     if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip"):
-        try:
-            payload = gzip.decompress(payload)
-        except (OSError, EOFError, zlib.error):
-            return ""
+        payload = _unpacked(payload)
     charset = re.search(r"charset\s*=\s*\"?([\w.:-]+)", headers.get("content-type", ""), re.IGNORECASE)
     try:
         return payload.decode(charset[1] if charset else "utf-8", "replace")

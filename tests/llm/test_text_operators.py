@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 
@@ -121,6 +122,15 @@ def test_fields_stay_variable_when_their_values_are_common(spark, count):
     assert {r.text for r in lines.drop_recurring_lines(docs).collect()} == {""}
 
 
+def test_page_text_with_open_head_and_cut_payload():
+    page = "<html><head><title>T</title><meta name=a><style>b {}</style><body><p>First words<p>Second"
+    assert warc.plain_text(page) == "First words\nSecond"
+    lines_in = "\n".join(f"line {i * i}" for i in range(3000))
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\nContent-Encoding: gzip\r\n\r\n" + gzip.compress(lines_in.encode())
+    text = list(warc.derive_one("r", None, None, block[:-2000]))[1]["block"]  # cut off for this test
+    assert len(text) > 1000 and lines_in.startswith(text)
+
+
 def test_languages_and_odd_rows(spark, sf_dir, odd):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang")
     held = queries.languages(spark, sf_dir).filter("held_out").join(docs, "doc_id")
