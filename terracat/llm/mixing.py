@@ -130,7 +130,8 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
 
     Null and empty texts have size 0 and are drawn like others. A null source is a source of
     its own. Rows that repeat a doc_id are one document: their sizes add up, its source is
-    the first by code point, and they are taken together.
+    the first by code point, and they are taken together. So are rows without a doc_id, which
+    are drawn apart from the others.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"))
     sized = kept(rows.groupBy("doc_id").agg(F.min("source").alias("source"), F.sum("size").alias("size")))
@@ -139,15 +140,17 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
         .withColumn("due", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)) \
         .withColumn("whole", F.floor(F.col("due") + EPSILON)) \
         .withColumn("chance", F.greatest(F.lit(0.0), F.col("due") - F.col("whole")))
-    taken = balanced_sample(due, seed)
-    return due.join(taken, "doc_id").select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("taken").cast("int")).alias("copies"))
+    taken = balanced_sample(due.filter(F.col("doc_id").isNotNull()), seed)
+    alone = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / (1 << 30) < F.col("chance")
+    return due.join(taken, "doc_id", "left").select(
+        "doc_id", "source", "size", "source_size", "target",
+        (F.col("whole") + F.coalesce("taken", alone).cast("int")).alias("copies"))
 
 
 def apply_mix(docs: DataFrame, mixed: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with every row repeated as often as ``mixed`` takes it; columns stay as they are."""
     key, times = free_name(docs, "mixed_id"), free_name(docs, "copies")
     chosen = mixed.filter("copies > 0").select(F.col("doc_id").alias(key), F.expr("sequence(1, cast(copies as int))").alias(times))
-    return docs.join(joinable(kept(chosen)), F.col(doc_id) == F.col(key)) \
+    return docs.join(joinable(kept(chosen)), F.col(doc_id).eqNullSafe(F.col(key))) \
         .select(*[F.col(c) for c in docs.columns], F.explode(times).alias(times)).select(*docs.columns)
 

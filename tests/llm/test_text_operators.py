@@ -131,6 +131,16 @@ def test_page_text_with_open_head_and_cut_payload():
     assert len(text) > 1000 and lines_in.startswith(text)
 
 
+def test_mix_takes_rows_without_an_id(spark):
+    rows = [(None, "one two three", "a"), (None, "four", "a"), (1, "five six", "b"), (2, "seven", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix(docs, weights=(1, 1), share=1.0, most=2.0)
+    copies = {r.doc_id: r.copies for r in mixed.collect()}
+    assert set(copies) == {None, 1, 2} and None not in copies.values()
+    ones = mixed.withColumn("copies", F.lit(2))
+    assert mixing.apply_mix(docs, ones).filter("doc_id is null").count() == 4
+
+
 def test_languages_and_odd_rows(spark, sf_dir, odd):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang")
     held = queries.languages(spark, sf_dir).filter("held_out").join(docs, "doc_id")
