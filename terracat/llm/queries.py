@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracat.llm import exact, language, lines, mixing, neighbours, passages, pieces, simhash, toxicity
+from terracat.llm import exact, jaccard, language, lines, mixing, neighbours, passages, pieces, simhash, toxicity
 from terracat.sources.tables import read_table
 
 #: What exact_duplicate_groups returns, for DuckDB.
@@ -85,3 +85,9 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the strings of 200 bytes that occur elsewhere too."""
     return passages.drop_repeats(_documents(spark, folder, "doc_id", "text")).drop("kept_bytes")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of five-word shingles and the smallest document of those that share
+    four fifths of them."""
+    return jaccard.near_duplicates(_documents(spark, folder, "doc_id", "text"))
