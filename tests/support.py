@@ -12,7 +12,7 @@ import duckdb
 TABLES = [
     "features", "feature_writes", "observations", "datastreams", "systems", "access_log",
     "work_events", "subscriptions", "tracks", "role_edges", "grants", "raster_cells",
-    "assets", "storage_listing", "buildings", "regions",
+    "assets", "storage_listing", "buildings", "regions", "documents",
 ]
 
 
