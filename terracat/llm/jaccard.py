@@ -33,8 +33,12 @@ from terracat.llm.frames import joinable, kept
 #: Counters for the estimated frequencies: a table of fixed size, whatever the corpus holds.
 COUNTERS = 1 << 20
 PARTS = 16
+#: Levels of frequency for each doubling.
+LEVELS = 1024
 #: The most prefix shingles that two documents must share.
 MOST_MATCHES = 8
+#: Words whose hashes a worker remembers at most.
+MOST_WORDS = 1 << 20
 #: What verifying a pair costs for each shingle, in prefix entries.
 VERIFY_COST = 0.05
 #: Pairs for each prefix entry that are compared at once; beyond it, common partners come first.
@@ -44,21 +48,31 @@ _FACTORS = np.random.RandomState(7).randint(1, 2**62, 64).astype(np.uint64) * np
 _U64 = np.dtype("<u8")
 
 
-def shingle_set(text: str | None, words: int) -> np.ndarray:
-    """The distinct shingles of ``text`` as sorted 64-bit hashes: ASCII letters lower-cased, words
+class _WordHashes(dict):
+    """The hash of each word met so far; a new one is hashed once."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= MOST_WORDS:
+            self.clear()
+        self[word] = found = xxhash.xxh64_intdigest(word)
+        return found
+
+
+_hashes = _WordHashes()
+
+
+def shingles_of(text: str | None, words: int) -> np.ndarray:
+    """The shingles of ``text`` as 64-bit hashes, repeats included: ASCII letters lower-cased, words
     split at ASCII white space. A shorter text is one shingle, one without words has none."""
     found = (text or "").encode("utf-8", "replace").lower().split()
-    if not found:
-        return np.empty(0, dtype=_U64)
-    digest = xxhash.xxh64_digest
-    hashes = np.frombuffer(b"".join([digest(w) for w in found]), dtype=_U64)
     if len(found) < words:
-        return np.frombuffer(digest(b" ".join(found), len(found)), dtype=_U64)
+        return np.array([xxhash.xxh64_intdigest(b" ".join(found), len(found))] if found else [], dtype=_U64)
+    hashes = np.fromiter(map(_hashes.__getitem__, found), dtype=_U64, count=len(found))
     count = len(found) - words + 1
-    total = np.zeros(count, dtype=_U64)
-    for i in range(words):
+    total = hashes[:count] * _FACTORS[0]
+    for i in range(1, words):
         total += hashes[i:i + count] * _FACTORS[i]
-    return np.unique(total ^ (total >> np.uint64(29)))
+    return total ^ (total >> np.uint64(29))
 
 
 def _slot(shingles: np.ndarray) -> np.ndarray:
@@ -66,13 +80,14 @@ def _slot(shingles: np.ndarray) -> np.ndarray:
 
 
 def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """In how many documents the shingles of each counter occur, over all documents."""
+    """For each counter how often its shingles occur more than the average, over all documents, as
+    a level on a logarithmic scale."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(COUNTERS, dtype="<i8")
         for batch in batches:
             for text in batch["text"]:
-                np.add.at(counts, _slot(shingle_set(text, words)), 1)
+                np.add.at(counts, _slot(shingles_of(text, words)), 1)
         yield pd.DataFrame({"part": range(PARTS), "counts": [c.astype("<i4").tobytes() for c in np.split(counts, PARTS)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,7 +99,8 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
 
     schema = "part int, counts binary"
     rows = docs.select("text").mapInPandas(count, schema).repartition(PARTS, "part").mapInPandas(add, schema).collect()
-    return np.concatenate([np.frombuffer(r.counts, dtype="<i8") for r in sorted(rows)] or [np.zeros(COUNTERS, dtype="<i8")])
+    counts = np.concatenate([np.frombuffer(r.counts, dtype="<i8") for r in sorted(rows)] or [np.zeros(COUNTERS)])
+    return np.minimum(np.log2(1 + np.maximum(counts - counts.mean(), 0)) * LEVELS, 65535).astype(np.uint16)
 
 
 def choose_matches(others: np.ndarray, size: int, least: int) -> int:
@@ -102,18 +118,16 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = shared.value
-        usual = float(counts.mean())
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                shingles = shingle_set(text, words)
+                shingles = np.unique(shingles_of(text, words))
                 size, matches, prefix = len(shingles), 0, b""
                 if size:
-                    seen = counts[_slot(shingles)]
-                    order = np.lexsort((shingles, seen))
+                    level = shared.value[_slot(shingles)]
+                    order = np.argsort(level, kind="stable")
                     least = size - (percent * size + 99) // 100 + 1
-                    matches = choose_matches(np.maximum(seen[order[:least + MOST_MATCHES]] - usual, 0) + 1, size, least)
+                    matches = choose_matches(2 ** (level[order[:least + MOST_MATCHES]] / LEVELS), size, least)
                     prefix = shingles[order[:least + matches - 1]].tobytes()
                 rows.append((hashlib.md5(shingles.tobytes()).digest(), size, matches, prefix))
             yield pd.DataFrame(rows, columns=["label", "size", "matches", "prefix"]).assign(doc_id=batch["doc_id"].array)
@@ -121,6 +135,17 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray
     return docs.mapInPandas(cut, "label binary, size long, matches int, prefix binary, doc_id long")
 
 
+def _sets(texts: DataFrame, words: int) -> DataFrame:
+    """(label, shingles) of whole texts."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            packed = [np.unique(shingles_of(text, words)).tobytes() for text in batch["text"]]
+            yield pd.DataFrame({"label": [hashlib.md5(p).digest() for p in packed], "shingles": packed})
+
+    return texts.mapInPandas(pack, "label binary, shingles binary")
+
+
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def _unpacked(prefix: pd.Series) -> pd.Series:
     return prefix.map(lambda p: np.frombuffer(p, dtype="<i8"))
@@ -200,19 +225,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     nodes = kept(labelled.filter("size > 0").groupBy("label")
                  .agg(F.min("doc_id").alias("least"), *[F.any_value(c).alias(c) for c in ("size", "matches", "prefix")])
                  .withColumn("node", F.monotonically_increasing_id()))
-    entries = nodes.select("node", "size", "matches", F.posexplode(_unpacked("prefix")).alias("place", "shingle"))
-    met = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("matches").alias("asked")).filter("n > 1").drop("n")
-    entries = entries.join(met, "shingle")
-    able = entries.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.least(F.min("asked"), F.min("matches")).alias("asked")) \
+    entries = nodes.select("node", F.posexplode(_unpacked("prefix")).alias("place", "shingle"))
+    met = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
+    entries = kept(entries.join(met, "shingle").join(nodes.select("node", "size", "matches"), "node"))
+    asked = entries.groupBy("shingle").agg(F.min("matches").alias("asked"))
+    able = entries.join(asked, "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("asked").alias("asked")) \
         .filter("n >= asked").select("node")
-    entries = kept(entries.drop("asked").join(able, "node"))
+    entries = kept(entries.join(able, "node"))
     wanted = kept(nodes.join(entries.select("node").distinct(), "node").select("node", "label", "least"))
-
-    packed = F.pandas_udf(lambda texts: texts.map(lambda t: shingle_set(t, words).tobytes()), "binary")
-    texts = rows.join(joinable(wanted.select(F.col("least").alias("wanted_id")).distinct()), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
-    sets = kept(texts.select(packed("text").alias("shingles")).withColumn("label", F.unhex(F.md5("shingles")))
-                .join(wanted.select("node", "label"), "label").groupBy("node").agg(F.any_value("shingles").alias("shingles"))
-                .withColumn("size", F.octet_length("shingles") / 8))
+    ids = joinable(wanted.select(F.col("least").alias("wanted_id")).distinct())
+    texts = rows.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
+    sets = kept(_sets(texts, words).join(wanted.select("node", "label"), "label")
+                .groupBy("node").agg(F.any_value("shingles").alias("shingles")).withColumn("size", F.octet_length("shingles") / 8))
     grouped = nodes.join(_connect(entries, sets, percent), "node", "left").select("label", "least", F.coalesce("root", "node").alias("root"))
     ids = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     found = grouped.join(ids, "root").select("label", "component_id")
