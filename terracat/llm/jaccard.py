@@ -11,19 +11,20 @@ they share as many prefix shingles as the smaller ``k`` of the two asks for.
 
 Documents with equal sets are one node of the join. Where very many different sets share
 prefix shingles, as versions of one template do, comparing all pairs would be quadratic. Each
-is compared with one common partner first, and then only nodes that no link connects yet are
+is compared with a few common partners first, and then only nodes that no link connects yet are
 compared with each other. This gives the same components.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,44 +38,63 @@ PARTS = 16
 LEVELS = 1024
 #: The most prefix shingles that two documents must share.
 MOST_MATCHES = 8
-#: Words whose hashes a worker remembers at most.
-MOST_WORDS = 1 << 20
 #: What verifying a pair costs for each shingle, in prefix entries.
 VERIFY_COST = 0.05
 #: Pairs for each prefix entry that are compared at once; beyond it, common partners come first.
-PAIRS_PER_ENTRY = 16
+PAIRS_PER_ENTRY = 4
+#: Common partners of a shingle in one turn.
+PARTNERS = 8
+#: Unshared entries are looked for again until at least this share of the entries stays.
+SETTLED = 0.8
 
 _FACTORS = np.random.RandomState(7).randint(1, 2**62, 64).astype(np.uint64) * np.uint64(4) + np.uint64(3)
 _U64 = np.dtype("<u8")
-
-
-class _WordHashes(dict):
-    """The hash of each word met so far; a new one is hashed once."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
-
-
-_hashes = _WordHashes()
+_BYTES = np.random.RandomState(8).randint(1, 2**62, 256).astype(_U64)
+_IS_WORD = ~np.isin(np.arange(256), [32, *range(9, 14)])
+
+
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of an odd base and of its inverse, two to the power of ``bits`` of each."""
+    base, ones = 0x9E3779B97F4A7C15, np.ones(1 << bits, dtype=_U64)
+    ones[1:] = base
+    powers = np.multiply.accumulate(ones)
+    ones[1:] = pow(base, -1, 1 << 64)
+    return powers, np.multiply.accumulate(ones)
+
+
+def _word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word of ``text``, all of them at once: ASCII letters lower-cased, words
+    split at ASCII white space. The bytes of a word are the digits of a number."""
+    data = np.frombuffer(b" " + text.encode("utf-8", "replace").lower() + b" ", dtype=np.uint8)
+    inside = _IS_WORD[data]
+    borders = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    first, end = borders[::2], borders[1::2]
+    powers, inverse = _powers(max(17, len(data).bit_length()))
+    sums = np.cumsum(_BYTES[data] * powers[:len(data)])
+    found = (sums[end - 1] - sums[first - 1]) * inverse[first] + (end - first).astype(_U64)
+    found = (found ^ (found >> np.uint64(32))) * _FACTORS[-1]
+    return found ^ (found >> np.uint64(29))
 
 
 def shingles_of(text: str | None, words: int) -> np.ndarray:
-    """The shingles of ``text`` as 64-bit hashes, repeats included: ASCII letters lower-cased, words
-    split at ASCII white space. A shorter text is one shingle, one without words has none."""
-    found = (text or "").encode("utf-8", "replace").lower().split()
-    if len(found) < words:
-        return np.array([xxhash.xxh64_intdigest(b" ".join(found), len(found))] if found else [], dtype=_U64)
-    hashes = np.fromiter(map(_hashes.__getitem__, found), dtype=_U64, count=len(found))
-    count = len(found) - words + 1
-    total = hashes[:count] * _FACTORS[0]
-    for i in range(1, words):
+    """The shingles of ``text`` as 64-bit hashes, repeats included. A shorter text is one shingle,
+    one without words has none."""
+    hashes = _word_hashes(text or "")
+    width = min(words, len(hashes))
+    count = len(hashes) - width + 1 if width else 0
+    total = np.full(count, width, dtype=_U64)
+    for i in range(width):
         total += hashes[i:i + count] * _FACTORS[i]
     return total ^ (total >> np.uint64(29))
 
 
+def shingle_set(text: str | None, words: int) -> np.ndarray:
+    """The different shingles of ``text`` in ascending order."""
+    found = np.sort(shingles_of(text, words))
+    return found[np.concatenate((np.ones(min(1, len(found)), dtype=bool), found[1:] != found[:-1]))]
+
+
 def _slot(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(40)).astype(np.int64) & (COUNTERS - 1)
 
@@ -88,13 +108,13 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(counts, _slot(shingles_of(text, words)), 1)
-        yield pd.DataFrame({"part": range(PARTS), "counts": [c.astype("<i4").tobytes() for c in np.split(counts, PARTS)]})
+        yield pd.DataFrame({"part": range(PARTS), "counts": [zlib.compress(c.astype("<i4").tobytes(), 1) for c in np.split(counts, PARTS)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch["part"], batch["counts"], strict=True):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, dtype="<i4").astype("<i8")
+                sums[part] = sums.get(part, 0) + np.frombuffer(zlib.decompress(counts), dtype="<i4").astype("<i8")
         yield pd.DataFrame({"part": list(sums), "counts": [s.tobytes() for s in sums.values()]})
 
     schema = "part int, counts binary"
@@ -121,7 +141,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                shingles = np.unique(shingles_of(text, words))
+                shingles = shingle_set(text, words)
                 size, matches, prefix = len(shingles), 0, b""
                 if size:
                     level = shared.value[_slot(shingles)]
@@ -140,7 +160,7 @@ def _sets(texts: DataFrame, words: int) -> DataFrame:
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            packed = [np.unique(shingles_of(text, words)).tobytes() for text in batch["text"]]
+            packed = [shingle_set(text, words).tobytes() for text in batch["text"]]
             yield pd.DataFrame({"label": [hashlib.md5(p).digest() for p in packed], "shingles": packed})
 
     return texts.mapInPandas(pack, "label binary, shingles binary")
@@ -161,15 +181,46 @@ def _similar(overlap: Column, one: Column, other: Column, percent: int) -> Colum
     return 100 * overlap >= percent * (one + other - overlap)
 
 
+def _open_entries(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The prefix entries (node, place, shingle) that can still lead to a partner, with ``size``,
+    ``matches``, ``most``, the greatest overlap that the node can have with another one, and
+    ``before``, how many open entries of the node come first.
+
+    A shingle that no other node's prefix has isn't shared. A node with fewer other shingles in
+    its prefix than the matches it asks for has no partner at all, so its entries go too, which
+    may leave further shingles alone."""
+    inside = Window.partitionBy("node")
+    count = entries.count()
+    while True:
+        shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
+        left = entries.join(shared, "shingle").withColumn("n", F.count(F.lit(1)).over(inside))
+        sizes = nodes.select("node", "size", "matches", (F.octet_length("prefix") / 8).cast("int").alias("length"))
+        left = kept(left.join(sizes, "node").filter("n >= matches")
+                    .withColumn("most", F.col("size") - F.col("length") + F.col("n"))
+                    .withColumn("before", F.row_number().over(inside.orderBy("place")) - 1))
+        before, count = count, left.count()
+        if count >= SETTLED * before:
+            return left.drop("n", "length")
+        entries = left.select("node", "place", "shingle")
+
+
 def _candidates(entries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """(a, b) of ``entries`` and ``others`` that share enough prefix shingles. A shared shingle only
+    """(a, b) of ``entries`` and ``others`` that share enough prefix shingles.
+
+    All common shingles up to the end of the prefix that ends first are known. The rest of that
+    document must make up for what the required overlap lacks; the more matches it asks for, the
+    shorter is this rest and the more must have been shared before. A single shared shingle only
     counts if its places leave room for the required overlap."""
-    one = entries.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "matches", "place", "root")])
-    two = others.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "matches", "place", "root")])
-    room = F.least("place_a", "place_b") + 1 + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) - 1
-    return one.join(two, "shingle").filter("root_a <> root_b").filter(_similar(room, F.col("size_a"), F.col("size_b"), percent)) \
+    fields = ("node", "size", "matches", "most", "place", "before", "root")
+    one, two = (side.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in fields]) for side, end in ((entries, "a"), (others, "b")))
+    sizes = F.col("size_a") + F.col("size_b")
+    required = F.ceil(percent * sizes / (100 + percent))
+    room = F.least("before_a", "before_b") + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    rest = F.greatest(*[F.ceil(percent * F.col(f"size_{end}") / 100) - F.col(f"matches_{end}") for end in "ab"])
+    return one.join(two, (one["shingle"] == two["shingle"]) & (F.col("root_a") != F.col("root_b"))
+                    & (F.least("most_a", "most_b", room) >= required)) \
         .groupBy(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")) \
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("matches_a", "matches_b")).alias("asked")) \
+        .agg(F.count_distinct(one["shingle"]).alias("shared"), F.min(required - rest).alias("asked")) \
         .filter("shared >= asked").select("a", "b")
 
 
@@ -177,7 +228,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` whose whole sets are similar enough."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"), F.col("size").alias("size_a"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"), F.col("size").alias("size_b"))
-    return pairs.join(one, "a").join(two, "b").withColumn("overlap", _overlap("left", "right")) \
+    return pairs.join(one.hint("merge"), "a").join(two.hint("merge"), "b").withColumn("overlap", _overlap("left", "right")) \
         .filter(_similar(F.col("overlap"), F.col("size_a"), F.col("size_b"), percent)).select("a", "b")
 
 
@@ -190,24 +241,23 @@ def _roots(entries: DataFrame, links: DataFrame | None) -> DataFrame:
 
 def _connect(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, root) of all nodes with links, from their prefix ``entries`` and whole ``sets``."""
-    total, turn, found, groups = entries.count(), 0, None, None
+    total, turn, before, found, groups = entries.count(), 0, None, None, None
     while True:
         rooted = kept(_roots(entries, groups))
         alone = rooted.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
         apart = alone.groupBy("shingle").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")) \
             .filter("pairs > 0")
-        if (apart.agg(F.sum("pairs")).first()[0] or 0) <= PAIRS_PER_ENTRY * total:
-            break
-        turn += 1
-        order = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), *rooted.columns)
-        partners = rooted.join(apart.select("shingle"), "shingle").groupBy("shingle").agg(F.min(order).alias("hub")).select("hub.*")
-        links = kept(_verified(_candidates(rooted, partners, percent), sets, percent))
-        if not links.take(1):
+        rest = rooted.join(apart.select("shingle"), "shingle")
+        pairs = apart.agg(F.sum("pairs")).first()[0] or 0
+        if pairs <= PAIRS_PER_ENTRY * total or before and pairs > SETTLED * before:
             break
+        turn, before = turn + 1, pairs
+        drawn = Window.partitionBy("shingle").orderBy(F.xxhash64("node", F.lit(turn)))
+        partners = rest.withColumn("rank", F.row_number().over(drawn)).filter(F.col("rank") <= PARTNERS).drop("rank")
+        links = kept(_verified(_candidates(rest, partners, percent), sets, percent))
         found = links if found is None else found.union(links)
         groups = kept(components(found))
-    rest = rooted.join(apart.select("shingle"), "shingle")
-    links = _verified(_candidates(rest, rest, percent), sets, percent)
+    links = _verified(_candidates(rest, rest.filter(F.lit(True)), percent), sets, percent)
     return components(links if found is None else found.union(links))
 
 
@@ -226,12 +276,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  .agg(F.min("doc_id").alias("least"), *[F.any_value(c).alias(c) for c in ("size", "matches", "prefix")])
                  .withColumn("node", F.monotonically_increasing_id()))
     entries = nodes.select("node", F.posexplode(_unpacked("prefix")).alias("place", "shingle"))
-    met = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
-    entries = kept(entries.join(met, "shingle").join(nodes.select("node", "size", "matches"), "node"))
-    asked = entries.groupBy("shingle").agg(F.min("matches").alias("asked"))
-    able = entries.join(asked, "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("asked").alias("asked")) \
-        .filter("n >= asked").select("node")
-    entries = kept(entries.join(able, "node"))
+    entries = _open_entries(entries, nodes)
     wanted = kept(nodes.join(entries.select("node").distinct(), "node").select("node", "label", "least"))
     ids = joinable(wanted.select(F.col("least").alias("wanted_id")).distinct())
     texts = rows.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi").select("text")
