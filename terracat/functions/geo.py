@@ -187,7 +187,8 @@ def web_mercator_inverse(x, y) -> tuple[Column, Column]:
     return lon, lat
 
 
-def _ecef(lon_deg, lat_deg, h):
+def ecef(lon_deg, lat_deg, h):
+    """Earth-centred x, y, z in metres of a WGS84 position with its height above the ellipsoid."""
     e2 = WGS84_F * (2 - WGS84_F)
     lam, phi = F.radians(lon_deg), F.radians(lat_deg)
     n = F.lit(WGS84_A) / F.sqrt(1 - e2 * F.pow(F.sin(phi), 2))
@@ -207,7 +208,7 @@ def _ecef_const(lon_deg: float, lat_deg: float, h: float):
 
 def enu(lon, lat, h, ref_lon: float, ref_lat: float, ref_h: float = 0.0):
     """Geodetic position to local east/north/up metres around a reference point."""
-    x, y, z = _ecef(_c(lon), _c(lat), _c(h))
+    x, y, z = ecef(_c(lon), _c(lat), _c(h))
     x0, y0, z0 = _ecef_const(ref_lon, ref_lat, ref_h)
     dx, dy, dz = x - x0, y - y0, z - z0
     lam, phi = math.radians(ref_lon), math.radians(ref_lat)

@@ -8,7 +8,9 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terracat.functions import geo
 from terracat.functions import jsonprops as J
+from terracat.operators.solids import solid_measures
 from terracat.session import prepare, run_folder
 from terracat.sources.tables import read_table
 
@@ -98,6 +100,31 @@ FROM c
 """
 
 
+def building_measures(spark: SparkSession, base: str) -> DataFrame:
+    """Surface, volume and their ratio of every building, in metres; null where its model's reference
+    system is unknown or its surfaces can't be measured."""
+    prepare(spark)
+    b = read_table(spark, base, "buildings")
+    epsg = F.regexp_extract("reference_system", r"EPSG(?:/[^/]*/|::)([0-9]+)", 1)
+
+    def real(vertex: Column, i: int) -> Column:
+        return F.get(vertex, i) * F.coalesce(F.get("scale", i), F.lit(1.0)) + F.coalesce(F.get("translate", i), F.lit(0.0))
+
+    def place(vertex: Column) -> Column:
+        x, y = real(vertex, 0), real(vertex, 1)
+        lon, lat = geo.web_mercator_inverse(x, y)
+        return F.array(*geo.ecef(F.when(epsg == "3857", lon).otherwise(x), F.when(epsg == "3857", lat).otherwise(y),
+                                 F.coalesce(real(vertex, 2), F.lit(0.0))))
+
+    known = F.when(epsg.isin("4326", "3857"), F.transform("vertices", place))
+    flat = F.forall("vertices", lambda v: F.get(v, 2).isNull())
+    measures = solid_measures(known, F.col("boundaries"))
+    volume = F.when(F.col("m.surface_area").isNotNull(), F.coalesce("m.volume", F.when(F.col("flat"), F.lit(0.0))))
+    return b.select("building_id", measures.alias("m"), flat.alias("flat")) \
+        .select("building_id", "m.surface_area", volume.alias("volume")) \
+        .withColumn("surface_to_volume", F.when(F.col("volume") > 0, F.col("surface_area") / F.col("volume")))
+
+
 def building_bounds(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """3-D bounds of every building from its integer vertices, in the model's own reference
     system; a flat building rises to its stated height. Merged bounds per model are written."""
