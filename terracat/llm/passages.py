@@ -248,16 +248,29 @@ def repeated_spans(docs: DataFrame, length: int, anchor: int) -> DataFrame:
     return certain.union(sorted_out).union(copies.select("doc_id", F.lit(0).cast("long"), F.lit(1 << 62)))
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) with a ``key`` for each different row: the doc_id where no other row
+    has it, else a number of its own below all ids. Equal rows share one."""
+    repeated = kept(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 or doc_id is null")
+                    .select(F.col("doc_id").alias("other_id")))
+    if not repeated.take(1):
+        return docs.withColumn("key", F.col("doc_id"))
+    digest = F.sha2("text", 256)
+    odd = kept(docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("other_id"))).select("other_id", digest.alias("digest")).distinct())
+    odd = odd.withColumn("own", F.lit(-(1 << 63)) + F.monotonically_increasing_id())
+    return docs.join(joinable(odd), F.col("doc_id").eqNullSafe(F.col("other_id")) & digest.eqNullSafe(F.col("digest")), "left") \
+        .select("doc_id", "text", F.coalesce("own", "doc_id").alias("key"))
+
+
 def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 200, anchor: int = 100) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept_bytes) for every row of ``docs``.
 
     A null text counts as empty. Matches never cross documents, and all strings are judged on
-    the input. Rows that repeat a doc_id, or have none, count as copies of one document.
-    ``length`` is at most 255.
+    the input. Rows that repeat a doc_id, or have none, are documents of their own. ``length`` is
+    at most 255, and ids are above -2**62.
     """
-    none = -(1 << 63)
-    source = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(none)).alias("doc_id"), F.col(text).alias("text"))
-    spans = repeated_spans(source, length, anchor).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    source = _with_keys(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")))
+    spans = repeated_spans(source.select(F.col("key").alias("doc_id"), "text"), length, anchor).groupBy(F.col("doc_id").alias("key")).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")
     def rest(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
@@ -267,5 +280,5 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
             rows.append((size, removed, count, hashlib.sha256(left).hexdigest(), left))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_bytes"])
 
-    return source.join(spans, "doc_id", "left").select(F.nullif("doc_id", F.lit(none)).alias("doc_id"), rest("text", "spans").alias("r")) \
+    return source.join(spans, "key", "left").select("doc_id", rest("text", "spans").alias("r")) \
         .select("doc_id", "r.*")

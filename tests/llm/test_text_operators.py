@@ -56,6 +56,22 @@ def test_repeated_passages_match_brute_force(spark):
         assert (got[n].n_removed, got[n].kept_sha256) == (int(gone.sum()), hashlib.sha256(left).hexdigest())
 
 
+def test_repeated_passages_of_rows_with_one_id(spark):
+    shared, single, other = "".join(map(str, range(60))), "x" + "ab" * 70 + "cde" * 20, "q" * 3 + "".join(map(str, range(300, 360)))
+    rows = [(7, shared), (7, single[:140]), (8, shared), (None, other), (None, shared), (None, other[:50]), (9, other), (10, "xyz" + "".join(map(chr, range(65, 90))))]
+    got = passages.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=24, anchor=10).collect()
+    found = sorted((str(r.doc_id), r.n_bytes, bytes(r.kept_bytes)) for r in got)
+    texts = [t.encode() for _, t in rows]
+    want = []
+    for (doc_id, _), data in zip(rows, texts, strict=True):
+        gone = np.zeros(len(data), dtype=bool)
+        for i in range(len(data) - 23):
+            times = sum(t[j:j + 24] == data[i:i + 24] for t in texts for j in range(len(t) - 23))
+            gone[i:i + 24] |= times > 1
+        want.append((str(doc_id), len(data), bytes(b for b, g in zip(data, gone, strict=True) if not g)))
+    assert found == sorted(want)
+
+
 @pytest.mark.parametrize("crowd", [64, 1])
 def test_simhash_links_match_brute_force(spark, monkeypatch, crowd):
     monkeypatch.setattr(simhash, "CROWD", crowd)
