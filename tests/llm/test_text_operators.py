@@ -203,3 +203,17 @@ def test_warc_derivatives_refer_to_their_response(spark):
     assert text.source_headers == {"content-type": "text/html"} and "WARC-Refers-To: <urn:uuid:1>\r\n" in text.raw
     assert '"title": "T & U"' in got["<urn:uuid:1>", "metadata"].block
     assert ("<urn:uuid:2>", "conversion") not in got and ("<urn:uuid:3>", "metadata") in got and len(got) <= 5
+
+
+@pytest.mark.parametrize("count", [300, 30_000])
+def test_sentences_built_alike_are_no_boilerplate(spark, count):
+    rng = random.Random(6)
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(30)]
+    forms = ["the {} {} of the {} was {} today", "{} came to see the {} and the {} {}", "in the old days a {} {} {} {}"]
+    made = [rng.choice(forms).format(*rng.sample(words, 4)) for _ in range(count)]
+    notes = [f"Read more about {rng.choice(words)} in the {rng.choice(words)} section here" if i % 10 == 0 else f"all of it stays {i}x{i}"
+             for i in range(count)]
+    docs = spark.createDataFrame([(i, f"{a}\n{b}") for i, (a, b) in enumerate(zip(made, notes, strict=True))], "doc_id long, text string")
+    left = dict(lines.drop_recurring_lines(docs).collect())
+    assert sum(made[i] not in t for i, t in left.items()) <= count // 1000
+    assert not any("Read more" in t for t in left.values())
