@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -116,6 +117,7 @@ def _searcher(codes: Codes, k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         if len(asked) and len(stored):
             ids, x = stored["vec_id"].to_numpy(), np.stack(stored["v"].to_numpy()).astype(np.float64)
             q = np.stack(asked["v"].to_numpy()).astype(np.float64)
+            longest = np.linalg.norm(x, axis=1).max()
             indexes, wanted = ByteIndexes(codes.encode(x, True)), codes.encode(q, False)
             for own, vector, code in zip(asked["vec_id"].to_numpy(), q, wanted, strict=True):
                 need, radius = min(k, len(ids) - int((ids == own).any())), codes.radius
@@ -125,7 +127,11 @@ def _searcher(codes: Codes, k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
                     if len(rows) >= need:
                         break
                     radius += max(1, indexes.bytes // 4)
-                score = x[rows] @ vector
+                about = x[rows] @ vector
+                if len(rows) > k:  # a matrix product may round equal vectors differently, so near ties stay for now
+                    least = np.partition(about, -k)[-k]
+                    rows = rows[about >= least - 1e-9 * np.linalg.norm(vector) * longest]
+                score = (x[rows] * vector).sum(axis=1)
                 best = np.lexsort((ids[rows], -score))[:k]
                 out += zip([own] * len(best), ids[rows[best]], score[best], strict=True)
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
@@ -138,8 +144,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
     with the largest inner product, but for the row with the query's own id; ties go to the
     smaller id.
 
-    Vectors that are null, zero, or hold null or non-finite components take no part, nor do
-    those of another length than the longest. Without vectors there is no result. Rows that
+    Vectors that are null, zero, or hold null or non-finite components take no part. Those of
+    each length are searched among themselves. Without vectors there is no result. Rows that
     repeat an id count once, with their first vector in order.
     """
     def clean(df: DataFrame) -> DataFrame:
@@ -147,12 +153,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "
             .agg(F.min(F.col(vector).cast("array<double>")).alias("v"))
 
     stored = kept(clean(vectors))
-    size, count = stored.agg(F.max(F.size("v")), F.count(F.lit(1))).first()
-    empty = "query_id long, rank int, vec_id long, score double"
-    if not count:
-        return vectors.sparkSession.createDataFrame([], empty)
-    stored = stored.filter(F.size("v") == size)
-    asked = clean(queries).filter(F.size("v") == size)
+    asked = kept(clean(queries))
+    lengths = stored.groupBy(F.size("v").alias("n")).count().join(asked.select(F.size("v").alias("n")).distinct(), "n")
+    found = [_nearest_of_length(stored.filter(F.size("v") == n), asked.filter(F.size("v") == n), count, k, block)
+             for n, count in lengths.collect()]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.union, found)
+
+
+def _nearest_of_length(stored: DataFrame, asked: DataFrame, count: int, k: int, block: int) -> DataFrame:
+    """The result of nearest for clean vectors of one length, ``count`` of them stored."""
     codes = learn(stored, k)
     stored_blocks, asked_blocks = -(-count // block), max(1, -(-asked.count() // (4 * block)))
 

@@ -217,3 +217,18 @@ def test_sentences_built_alike_are_no_boilerplate(spark, count):
     left = dict(lines.drop_recurring_lines(docs).collect())
     assert sum(made[i] not in t for i, t in left.items()) <= count // 1000
     assert not any("Read more" in t for t in left.values())
+
+
+def test_neighbours_of_equal_vectors_and_other_lengths(spark):
+    rng = np.random.RandomState(9)
+    for size in (45, 51):
+        base = rng.normal(size=(3, 64))
+        rows = [(i, base[i % 3].tolist()) for i in range(size)] + [(900, [1.0] * 65), (901, [2.0, 1.0]), (902, [1.0, 1.0])]
+        vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        got = neighbours.nearest(vectors, vectors, k=20).orderBy("query_id", "rank").collect()
+        for q in range(size):
+            mine = [(r.score, r.vec_id) for r in got if r.query_id == q]
+            assert mine == sorted(mine, key=lambda m: (-m[0], m[1])) and len(mine) == 20
+            alike = [m for m in mine if m[1] % 3 == q % 3]
+            assert len({score for score, _ in alike}) == 1 and [i for _, i in alike] == [i for i in range(size) if i % 3 == q % 3 and i != q][:len(alike)]
+        assert [(r.query_id, r.vec_id, r.score) for r in got if r.query_id >= 900] == [(901, 902, 3.0), (902, 901, 3.0)]
