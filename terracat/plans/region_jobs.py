@@ -59,15 +59,25 @@ WHERE i.code IS NOT NULL GROUP BY i.collection_id, i.parent_code, i.code
 POSITIONS_PER_BLOCK = 10_000
 
 
+def is_whole(number: Column) -> Column:
+    """Whether a decimal number written as text, with or without an exponent, is a whole one. It is
+    judged by its digits, so no fraction is too small to count."""
+    parts = [F.regexp_extract(number, r"^[+-]?([0-9]*)\.?([0-9]*?)0*(?:[eE]([+-]?[0-9]+))?$", i) for i in (1, 2, 3)]
+    exponent = F.coalesce(F.nullif(parts[2], F.lit("")).try_cast("long"), F.lit(0))
+    zeros = F.length(parts[0]) - F.length(F.rtrim(parts[0], F.lit("0")))
+    decimals = F.when(parts[1] != "", F.length(parts[1])).otherwise(-zeros)
+    return ~F.concat(parts[0], parts[1]).rlike("[1-9]") | (decimals <= exponent)
+
+
 def positional_index(spark: SparkSession, base: str) -> DataFrame:
     """Each layer's region codes by position, from 0 to its greatest one without gaps.
 
     The position is the unit number when it reads as a whole number of at least 0; of
     several items at one position the newest row counts, and a free one has the empty text."""
     units = _rows(spark, base, mappings=False).filter(F.col("code").isNotNull() & F.col("unit_no").rlike(DECIMAL_TEXT))
-    number = F.regexp_replace("unit_no", r"\s", "").try_cast("decimal(38,18)")
-    placed = units.select("collection_id", "region_row_id", "code", number.alias("_n")) \
-        .filter((F.col("_n") >= 0) & (F.col("_n") == F.floor("_n")))
+    text = F.regexp_replace("unit_no", r"\s", "")
+    placed = units.filter(is_whole(text)).select("collection_id", "region_row_id", "code", text.try_cast("decimal(38,18)").alias("_n")) \
+        .filter(F.col("_n") >= 0)
     found = placed.groupBy("collection_id", F.col("_n").cast("long").alias("idx")).agg(F.max_by("code", "region_row_id").alias("_v"))
     # Positions are made block by block, so that no row ever holds a whole layer.
     block = F.lit(POSITIONS_PER_BLOCK)

@@ -10,6 +10,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from terracat.plans import item_jobs, region_jobs
 from terracat.sources.tables import read_table
@@ -139,3 +140,10 @@ def test_catalog_hard_delete_leaves_nothing_of_the_catalog(spark, sf_dir):
     again = item_jobs.catalog_hard_delete(spark, out, out + "-again").collect()
     # Observations go with the datastreams, which the first run has removed.
     assert {norm(r.removed) for r in again} == {0}
+
+
+def test_whole_numbers_are_told_by_their_digits(spark):
+    from decimal import Decimal
+    texts = ["984", "984.0", "0.9999999999999999999999", "1e-30", "1.50e1", "1.5e0", "100e-2", "100e-3", "0e-9", "0.000", "+7.", "12.340e2", "-3.10E+1", "10"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", region_jobs.is_whole(F.col("t")).alias("whole")).collect()
+    assert {r.t: r.whole for r in rows} == {t: Decimal(t) == Decimal(t).to_integral_value() for t in texts}
