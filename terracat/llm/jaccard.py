@@ -183,25 +183,23 @@ def _similar(overlap: Column, one: Column, other: Column, percent: int) -> Colum
 
 def _open_entries(entries: DataFrame, nodes: DataFrame) -> DataFrame:
     """The prefix entries (node, place, shingle) that can still lead to a partner, with ``size``,
-    ``matches``, ``most``, the greatest overlap that the node can have with another one, and
-    ``before``, how many open entries of the node come first.
+    ``matches`` and ``before``, how many open entries of the node come first.
 
     A shingle that no other node's prefix has isn't shared. A node with fewer other shingles in
-    its prefix than the matches it asks for has no partner at all, so its entries go too, which
+    its prefix than it and those that it meets ask for has no partner at all, so its entries go too, which
     may leave further shingles alone."""
     inside = Window.partitionBy("node")
     count = entries.count()
     while True:
-        shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
-        left = entries.join(shared, "shingle").withColumn("n", F.count(F.lit(1)).over(inside))
-        sizes = nodes.select("node", "size", "matches", (F.octet_length("prefix") / 8).cast("int").alias("length"))
-        left = kept(left.join(sizes, "node").filter("n >= matches")
-                    .withColumn("most", F.col("size") - F.col("length") + F.col("n"))
+        shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("matches").alias("asked")) \
+            .filter("n > 1").select("shingle", "asked")
+        left = entries.join(shared, "shingle").withColumn("n", F.count(F.lit(1)).over(inside)).withColumn("asked", F.min("asked").over(inside))
+        left = kept(left.filter("n >= asked").drop("n", "asked").join(nodes.select("node", "size"), "node")
                     .withColumn("before", F.row_number().over(inside.orderBy("place")) - 1))
         before, count = count, left.count()
         if count >= SETTLED * before:
-            return left.drop("n", "length")
-        entries = left.select("node", "place", "shingle")
+            return left
+        entries = left.select("node", "matches", "place", "shingle")
 
 
 def _candidates(entries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
@@ -211,14 +209,14 @@ def _candidates(entries: DataFrame, others: DataFrame, percent: int) -> DataFram
     document must make up for what the required overlap lacks; the more matches it asks for, the
     shorter is this rest and the more must have been shared before. A single shared shingle only
     counts if its places leave room for the required overlap."""
-    fields = ("node", "size", "matches", "most", "place", "before", "root")
+    fields = ("node", "size", "matches", "place", "before", "root")
     one, two = (side.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in fields]) for side, end in ((entries, "a"), (others, "b")))
     sizes = F.col("size_a") + F.col("size_b")
     required = F.ceil(percent * sizes / (100 + percent))
     room = F.least("before_a", "before_b") + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
     rest = F.greatest(*[F.ceil(percent * F.col(f"size_{end}") / 100) - F.col(f"matches_{end}") for end in "ab"])
     return one.join(two, (one["shingle"] == two["shingle"]) & (F.col("root_a") != F.col("root_b"))
-                    & (F.least("most_a", "most_b", room) >= required)) \
+                    & (room >= required)) \
         .groupBy(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")) \
         .agg(F.count_distinct(one["shingle"]).alias("shared"), F.min(required - rest).alias("asked")) \
         .filter("shared >= asked").select("a", "b")
@@ -275,7 +273,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     nodes = kept(labelled.filter("size > 0").groupBy("label")
                  .agg(F.min("doc_id").alias("least"), *[F.any_value(c).alias(c) for c in ("size", "matches", "prefix")])
                  .withColumn("node", F.monotonically_increasing_id()))
-    entries = nodes.select("node", F.posexplode(_unpacked("prefix")).alias("place", "shingle"))
+    entries = nodes.select("node", "matches", F.posexplode(_unpacked("prefix")).alias("place", "shingle"))
     entries = _open_entries(entries, nodes)
     wanted = kept(nodes.join(entries.select("node").distinct(), "node").select("node", "label", "least"))
     ids = joinable(wanted.select(F.col("least").alias("wanted_id")).distinct())
