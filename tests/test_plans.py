@@ -47,3 +47,10 @@ def test_filters_and_columns_reach_the_scan(spark, sf_dir):
     assert "properties" not in columns and "rings" not in columns and "title" not in columns
     pushed = re.search(r"PushedFilters: \[(.*?)\], ReadSchema", scan).group(1)
     assert "IsNull(deleted_at)" in pushed and "LessThanOrEqual(bbox.xmin,40.0)" in pushed
+
+
+def test_coverage_cells_are_never_the_broadcast_side(spark, sf_dir):
+    from terracat.plans import raster_jobs
+    at_positions = _plan(raster_jobs.raster_position_query(spark, sf_dir))
+    assert re.search(r"SortMergeJoin \[coverage_id#\d+, row#\d+, col#\d+\]", at_positions)
+    assert "BuildLeft" not in _plan(raster_jobs.raster_area_query(spark, sf_dir))
