@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terracat.functions import wkb
+from terracat.operators import raster
 from terracat.operators.raster import lanczos_overviews
 from terracat.operators.solids import measure
 from terracat.operators.stamping import stamp_attributes
@@ -104,3 +105,24 @@ def test_overviews_of_constant_and_holed_grids(spark):
     holed = {r.row: r.value for r in made if r.coverage_id == "h" and r.factor == 2 and r.col == 1}
     assert holed[0] == pytest.approx(1.0) and holed[3] is None
     assert {r.value for r in made if r.coverage_id == "one"} == {7.0}
+
+
+def test_overviews_add_up_over_blocks_and_tasks(spark, monkeypatch):
+    monkeypatch.setattr(raster, "BLOCK", 4)
+    monkeypatch.setattr(raster, "TASK_CELLS", 40)
+    values = np.random.default_rng(3).uniform(0, 9, (21, 14))
+    values[5, 6] = values[20, 13] = np.nan
+    cells = [("c", "b", None, r, c, None if np.isnan(v) else float(v)) for (r, c), v in np.ndenumerate(values)] + [("c", "b", None, 0, 0, float(values[0, 0]))]
+    made = lanczos_overviews(spark.createDataFrame(cells, "coverage_id string, band string, level double, row int, col int, value double"), [2, 4])
+
+    def weights(size, factor):
+        ratio = size / max(1, size // factor)
+        away = (np.arange(size)[None, :] - ((np.arange(size // factor)[:, None] + 0.5) * ratio - 0.5)) / ratio
+        return np.where(np.abs(away) < 3, np.sinc(away) * np.sinc(away / 3), 0)
+
+    want = {}
+    for factor in (2, 4):
+        down, across, there = weights(21, factor), weights(14, factor), ~np.isnan(values)
+        mean = (down @ np.nan_to_num(values) @ across.T) / (down @ there @ across.T)
+        want |= {(factor, *at): pytest.approx(v) for at, v in np.ndenumerate(mean)}
+    assert {(r.factor, r.row, r.col): r.value for r in made.collect()} == want
