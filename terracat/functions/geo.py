@@ -220,14 +220,15 @@ def enu(lon, lat, h, ref_lon: float, ref_lat: float, ref_h: float = 0.0):
 
 
 # ------------------------------------------------------------------- rings
-def _edges(rings, fn, init, merge=None):
-    """Fold ``fn(acc, p_i, p_{i+1})`` over the consecutive point pairs of a ring."""
+def _edges(rings, fn, init, finish=None):
+    """Fold ``fn(acc, p_i, p_{i+1})`` over the consecutive point pairs of a ring; ``finish`` turns the last ``acc`` into the result."""
     r = _c(rings)
     idx = F.sequence(F.lit(1), F.size(r) - 1)
     return F.aggregate(
         F.when(F.size(r) >= 2, idx).otherwise(F.array().cast("array<int>")),
         init,
         lambda acc, i: fn(acc, F.element_at(r, i), F.element_at(r, i + 1)),
+        finish,
     )
 
 
@@ -289,9 +290,30 @@ def point_in_ring(px, py, rings) -> Column:
         )
 
     init = F.struct(F.lit(False).alias("inside"), F.lit(False).alias("edge"))
-    res = _edges(rings, step, init)
-    return F.when(x.isNull() | y.isNull() | _c(rings).isNull(), F.lit(None).cast("boolean")).otherwise(
-        res["inside"] | res["edge"])
+    res = _edges(rings, step, init, lambda acc: acc["inside"] | acc["edge"])
+    return F.when(x.isNull() | y.isNull() | _c(rings).isNull(), F.lit(None).cast("boolean")).otherwise(res)
+
+
+def ring_clear_of_box(rings, xmin, ymin, xmax, ymax) -> Column:
+    """No edge of the ring meets the box, so all points of the box are inside the ring or all are outside.
+
+    False when in doubt: a ring that isn't closed has no clear boxes, and an edge that can't be compared counts as meeting the box.
+    """
+    closed = F.try_element_at(_c(rings), F.lit(1)) == F.try_element_at(_c(rings), F.lit(-1))
+    x0, y0, x1, y1 = _c(xmin), _c(ymin), _c(xmax), _c(ymax)
+
+    def step(clear, a, b):
+        beside = (F.greatest(a["x"], b["x"]) < x0) | (F.least(a["x"], b["x"]) > x1) \
+            | (F.greatest(a["y"], b["y"]) < y0) | (F.least(a["y"], b["y"]) > y1)
+        dx, dy = b["x"] - a["x"], b["y"] - a["y"]
+        # All corners of the box lie on the same side of the edge's line.
+        left, right = dy * (x0 - a["x"]), dy * (x1 - a["x"])
+        low, high = dx * (y0 - a["y"]), dx * (y1 - a["y"])
+        one_side = (F.least(low, high) > F.greatest(left, right)) | (F.greatest(low, high) < F.least(left, right))
+        known = ~F.isnan(dx * dy) & dx.isNotNull() & dy.isNotNull()
+        return clear & F.coalesce(known & (beside | one_side), F.lit(False))
+
+    return F.coalesce(closed & _edges(rings, step, F.lit(True)), F.lit(False))
 
 
 def polygon_literal(coords: list[tuple[float, float]]) -> Column:
