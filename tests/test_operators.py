@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import random
 import uuid
 
@@ -158,6 +159,24 @@ def test_points_in_polygons_matches_brute_force(spark):
     assert got == want and ("in-wide", "wide") in got
 
 
+def test_points_deep_inside_large_polygons_need_no_ring_test(spark, monkeypatch):
+    monkeypatch.setattr(JN, "CROWD", 10)
+    rnd = random.Random(5)
+    star = [(20.3 * math.cos(a * math.pi / 5) * (1 if a % 2 else 0.4), 20.3 * math.sin(a * math.pi / 5) * (1 if a % 2 else 0.4)) for a in range(10)]
+    square = [(-22.5, -22.5), (22.5, -22.5), (22.5, 22.5), (-22.5, 22.5)]  # its sides are sides of grid cells
+    rings = {"star": star + star[:1], "square": square + square[:1], "open": star}
+    polys = spark.createDataFrame([("c", p, [{"x": x, "y": y} for x, y in ring]) for p, ring in rings.items()],
+                                  "cat string, pid string, rings array<struct<x:double,y:double>>")
+    places = [(rnd.uniform(-25, 25), rnd.uniform(-25, 25)) for _ in range(1500)] + star + square + [(22.5, 0.0), (math.nan, 0.0)]
+    points = spark.createDataFrame([("c", i, x, y) for i, (x, y) in enumerate(places)], "cat string, tid int, lon double, lat double")
+    got = sorted((r.tid, r.pid) for r in JN.points_in_polygons(points, polys, "cat", "tid", "pid").collect())
+    assert got == sorted((i, p) for i, (x, y) in enumerate(places) for p, ring in rings.items() if _pip(x, y, ring) and x >= min(ring)[0])
+
+    cells = JN._polygon_cells(polys, "cat", "pid").groupBy("_poly_id").agg(F.count_if(F.col("rings").isNull()).alias("whole"))
+    whole = {r._poly_id: r.whole for r in cells.collect()}
+    assert whole["open"] == 0 and whole["star"] > 0 and whole["square"] == 36
+
+
 def test_merge_patch_rfc7396_examples():
     cases = [({"a": "b"}, {"a": "c"}, {"a": "c"}), ({"a": "b"}, {"b": "c"}, {"a": "b", "b": "c"}),
              ({"a": "b"}, {"a": None}, {}), ({"a": ["b"]}, {"a": "c"}, {"a": "c"}),
