@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from terracat.llm import jaccard
 
@@ -70,3 +71,33 @@ def test_odd_rows(spark):
 def test_longer_prefixes_where_shingles_are_rare():
     rare, then_common = np.ones(40), np.concatenate([np.ones(21), np.full(19, 1e6)])
     assert jaccard.choose_matches(rare, 100, 21) > jaccard.choose_matches(then_common, 100, 21) == 1
+
+
+@pytest.mark.parametrize("per_entry", [16, 0.2])
+def test_loose_groups_match_brute_force(spark, monkeypatch, per_entry):
+    monkeypatch.setattr(jaccard, "DENSE", 0)
+    test_components_match_brute_force(spark, monkeypatch, per_entry)
+
+
+def test_pairs_of_loose_groups_match_brute_force(spark, monkeypatch):
+    groups = jaccard._groups
+    monkeypatch.setattr(jaccard, "_groups", lambda entries: groups(entries).withColumn("dense", F.lit(False)))
+    test_components_match_brute_force(spark, monkeypatch, 16)
+
+
+def test_groups_in_many_blocks_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 5000)
+    test_components_match_brute_force(spark, monkeypatch, 16)
+
+
+def test_versions_of_a_template_are_not_paired_for_each_shared_shingle(spark, monkeypatch):
+    def pairs(*_):
+        raise AssertionError("a dense group was joined entry by entry")
+
+    monkeypatch.setattr(jaccard, "_candidates", pairs)
+    rng = random.Random(5)
+    template = " ".join(f"w{i}" for i in range(150))
+    texts = [varied(rng, template, rng.randrange(1, 9)) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(docs).collect()}
+    assert got == brute_force(texts)
