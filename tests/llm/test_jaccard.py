@@ -101,3 +101,36 @@ def test_versions_of_a_template_are_not_paired_for_each_shared_shingle(spark, mo
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(docs).collect()}
     assert got == brute_force(texts)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 95])
+def test_sketches_lose_no_link(percent):
+    rng, sets = np.random.default_rng(1), []
+    for _ in range(144):
+        if len(sets) % 12 == 0:
+            base = rng.integers(0, 2**63, rng.integers(1, 900)).astype(np.uint64)
+        fresh = rng.integers(0, 2**63, 1 + int(len(base) * rng.random() / 10)).astype(np.uint64)
+        sets.append(np.unique(np.concatenate([base[rng.random(len(base)) > 0.3 * rng.random()], fresh])))
+    sizes, apart = np.array([len(s) for s in sets]), np.arange(len(sets))
+    family = jaccard.linkable([jaccard.sketch(s) for s in sets], sizes, apart, percent)
+    assert (family == family[jaccard.linked(sets, percent)]).all()
+    assert (jaccard.linkable([jaccard.sketch(s) for s in sets], sizes, apart * 0, percent) == apart).all()
+
+
+@pytest.mark.parametrize("changes", [3, 60])
+def test_sets_of_a_large_group_do_not_move_once_for_each_block(spark, monkeypatch, changes):
+    moved, compared = [], jaccard._compared
+
+    def counted(dealt, connect):
+        moved.append(0 if "size" in dealt.columns else dealt.count())  # sketches come with the size
+        return compared(dealt, connect)
+
+    monkeypatch.setattr(jaccard, "BLOCK", 20_000)
+    monkeypatch.setattr(jaccard, "_compared", counted)
+    rng = random.Random(6)
+    template = " ".join(f"w{i}" for i in range(400))
+    texts = [varied(rng, template, changes) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(docs).collect()}
+    assert got == brute_force(texts)
+    assert sum(moved) <= 2 * len(texts)
