@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from terracat.functions import wkb
 from terracat.operators import raster
 from terracat.operators.raster import lanczos_overviews
-from terracat.operators.solids import measure
+from terracat.operators.solids import measure, solid_measures
 from terracat.operators.stamping import stamp_attributes
 from terracat.plans import export_jobs
 
@@ -96,6 +96,23 @@ def test_measures_of_a_prism():
     assert measure(corners, sides) == pytest.approx((2 * 6 + 2 * (3 + 4 + 5), 12.0))
 
 
+def test_solids_of_one_batch_are_measured_apart(spark):
+    box, faces = BOX.tolist(), [f.tolist() for f in FACES]
+    rows = {"box": (box, faces), "again": (box, faces), "turned": ((BOX * [1, 1, -2]).tolist(), faces), "open": (box, faces[1:]),
+            "twice": (box, faces + faces[:1]), "spare null vertex": (box + [None], faces), "null vertex": (box[:7] + [None], faces),
+            "null coordinate": (box[:7] + [[1.0, None, 5.0]], faces), "beyond": (box[:7], faces), "negative": (box, faces + [[0, -1, 2]]),
+            "null corner": (box, faces + [[0, None, 2]]), "two corners": (box, faces + [[0, 1]]), "null surface": (box, faces + [None]),
+            "empty surface": (box, [[]] + faces), "no surfaces": (box, []), "no vertices": ([], faces), "null surfaces": (box, None),
+            "null vertices": (None, faces), "last": (box, faces)}
+    solids = spark.createDataFrame([(k, *v) for k, v in rows.items()], "name string, v array<array<double>>, s array<array<int>>").coalesce(1)
+    got = {r.name: tuple(r.m) for r in solids.select("name", solid_measures(F.col("v"), F.col("s")).alias("m")).collect()}
+    want = {"box": (22.0, 5.0), "again": (22.0, 5.0), "turned": (42.0, 10.0), "open": (21.0, None), "twice": (23.0, None),
+            "spare null vertex": (22.0, 5.0), "last": (22.0, 5.0)}
+    assert got == {k: want.get(k, (None, None)) for k in rows}
+    nothing = solids.filter("name is null").select(solid_measures(F.col("v"), F.col("s")).alias("m"))
+    assert nothing.count() == 0 and nothing.collect() == []
+
+
 def test_overviews_of_constant_and_holed_grids(spark):
     cells = [("c", "b", None, r, c, 3.5) for r in range(9) for c in range(5)] + [("h", "b", 2.0, r, c, 1.0 if r < 2 else None) for r in range(8) for c in range(8)]
     cells += [("c", "b", None, 0, 0, 3.5), ("one", "b", None, 0, 0, 7.0)]
