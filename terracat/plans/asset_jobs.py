building_measures: find each model's reference system and each vertex's degrees once

Symptom: with solids measured in batches, most CPU time is spent in the JVM, placing vertices in space.
Evidence: the plan evaluates the regular expression for the EPSG code, and longitude and latitude, anew for every use within a vertex, some nine times each.
Fix: the code is a column of its own, and degrees are worked out for all vertices before they are turned into metres.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 623 -> 195 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 53 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2537 -> 448 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 170 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 624 -> 216 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 57 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -104,19 +104,22 @@ def building_measures(spark: SparkSession, base: str) -> DataFrame:
     """Surface, volume and their ratio of every building, in metres; null where its model's reference
     system is unknown or its surfaces can't be measured."""
     prepare(spark)
-    b = read_table(spark, base, "buildings")
-    epsg = F.regexp_extract("reference_system", r"EPSG(?:/[^/]*/|::)([0-9]+)", 1)
+    b = read_table(spark, base, "buildings") \
+        .withColumn("epsg", F.regexp_extract("reference_system", r"EPSG(?:/[^/]*/|::)([0-9]+)", 1))
+    mercator = F.col("epsg") == "3857"
 
     def real(vertex: Column, i: int) -> Column:
         return F.get(vertex, i) * F.coalesce(F.get("scale", i), F.lit(1.0)) + F.coalesce(F.get("translate", i), F.lit(0.0))
 
-    def place(vertex: Column) -> Column:
+    def position(vertex: Column) -> Column:
         x, y = real(vertex, 0), real(vertex, 1)
         lon, lat = geo.web_mercator_inverse(x, y)
-        return F.array(*geo.ecef(F.when(epsg == "3857", lon).otherwise(x), F.when(epsg == "3857", lat).otherwise(y),
-                                 F.coalesce(real(vertex, 2), F.lit(0.0))))
+        return F.struct(F.when(mercator, lon).otherwise(x).alias("lon"), F.when(mercator, lat).otherwise(y).alias("lat"),
+                        F.coalesce(real(vertex, 2), F.lit(0.0)).alias("height"))
 
-    known = F.when(epsg.isin("4326", "3857"), F.transform("vertices", place))
+    # Degrees come first, as each is used several times in a place.
+    places = F.transform(F.transform("vertices", position), lambda p: F.array(*geo.ecef(p["lon"], p["lat"], p["height"])))
+    known = F.when(F.col("epsg").isin("4326", "3857"), places)
     flat = F.forall("vertices", lambda v: F.get(v, 2).isNull())
     measures = solid_measures(known, F.col("boundaries"))
     volume = F.when(F.col("m.surface_area").isNotNull(), F.coalesce("m.volume", F.when(F.col("flat"), F.lit(0.0))))

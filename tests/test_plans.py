@@ -54,3 +54,8 @@ def test_coverage_cells_are_never_the_broadcast_side(spark, sf_dir):
     at_positions = _plan(raster_jobs.raster_position_query(spark, sf_dir))
     assert re.search(r"SortMergeJoin \[coverage_id#\d+, row#\d+, col#\d+\]", at_positions)
     assert "BuildLeft" not in _plan(raster_jobs.raster_area_query(spark, sf_dir))
+
+
+def test_reference_systems_are_parsed_once_a_building(spark, sf_dir):
+    from terracat.plans import asset_jobs
+    assert _plan(asset_jobs.building_measures(spark, sf_dir)).count("regexp_extract(") == 1
