datastream_p95: take counts and maxima from the numbered readings

Symptom: 142 MB written to shuffles and 184 MB read for 2.6 million readings in 0.05 GB.
Evidence: nearest_rank runs its input twice, once for counts and maxima and once for positions, so copies of readings are removed by two full shuffles. Then all numbered readings are shuffled by datastream, before Spark finds out that the table to join them with is small.
Fix: counts and maxima come from the numbered rows, which are stored anyway, and are written before the join, so that Spark knows their size. The join broadcasts them only if they are small; otherwise it shuffles, as before.
Effect: at 1 GB of input CPU 729 -> 588 s, shuffle 1.44 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.17 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2456 -> 2350 s, shuffle 8.46 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 0.99 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 605 -> 656 s, shuffle 1.41 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.16 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terracat.session import checkpoint_root
+from terracat.session import checkpoint_root, run_folder
 
 
 def total_count(df: DataFrame) -> Column:
@@ -138,10 +138,16 @@ def nearest_rank(df: DataFrame, group: list[str], value: str, p: float) -> DataF
     """Per group: n, the value at 0-based index round_half_even(p * (n - 1)) of the
     ascending values, and the maximum. Exact, without gathering a group in one task."""
     vals = df.filter(F.col(value).isNotNull()).select(*group, value)
-    stats = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.max(value).alias("max_value"))
-    stats = stats.withColumn("_k", F.bround(F.lit(p) * (F.col("n") - 1), 0).cast("long"))
     pos = group_positions(vals, group, [F.col(value).asc()])
-    picked = pos.join(stats, group).filter(F.col("_pos") == F.col("_k"))
+    # Numbering rows in pandas turns NaN into null, and no value was null before.
+    kind = dict(vals.dtypes)[value]
+    known = F.coalesce(F.col(value), F.lit(float("nan")).cast(kind)) if kind in ("float", "double") else F.col(value)
+    stats = pos.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.max(known).alias("max_value"))
+    stats = stats.withColumn("_k", F.bround(F.lit(p) * (F.col("n") - 1), 0).cast("long"))
+    # Written first, so that Spark knows its size and doesn't shuffle all values to join them with a small table.
+    target = run_folder(df.sparkSession, "nearest_rank")
+    stats.write.parquet(target)
+    picked = pos.join(df.sparkSession.read.parquet(target), group).filter(F.col("_pos") == F.col("_k"))
     return picked.select(*group, "n", F.col(value).alias("p_value"), "max_value")
 
 

@@ -53,6 +53,14 @@ def test_nearest_rank_uses_half_even_index(spark):
     assert got["c"] == (4, float(sorted([3, 1, 2, 4])[round(0.95 * 3)]), 4.0)
 
 
+def test_nearest_rank_of_odd_groups(spark):
+    vals = [("tied", 2.0)] * 40 + [("tied", 1.0)] * 2 + [("nan", v) for v in (1.0, math.nan, 3.0)] + [("nulls", None), ("nulls", 4.0), ("none", None), (None, 7.0)]
+    df = spark.createDataFrame(vals, "k string, x double")
+    got = {r.k: (r.n, r.p_value, str(r.max_value)) for r in P.nearest_rank(df, ["k"], "x", 0.5).collect()}
+    assert got == {"tied": (42, 2.0, "2.0"), "nan": (3, 3.0, "nan"), "nulls": (1, 4.0, "4.0")}
+    assert P.nearest_rank(df.filter("k = 'none'"), ["k"], "x", 0.5).collect() == []
+
+
 def test_global_index_is_a_total_order_position(spark):
     rows = [(i % 7, i) for i in range(40)]
     df = spark.createDataFrame(rows, "a int, b int")

@@ -59,3 +59,9 @@ def test_coverage_cells_are_never_the_broadcast_side(spark, sf_dir):
 def test_reference_systems_are_parsed_once_a_building(spark, sf_dir):
     from terracat.plans import asset_jobs
     assert _plan(asset_jobs.building_measures(spark, sf_dir)).count("regexp_extract(") == 1
+
+
+def test_ranks_are_picked_without_another_pass_over_the_readings(spark, sf_dir):
+    from terracat.plans import sensor_jobs
+    plan = _plan(sensor_jobs.datastream_p95(spark, sf_dir))
+    assert "obs_id" not in plan and "SortMergeJoin" not in plan
