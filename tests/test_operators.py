@@ -185,6 +185,24 @@ def test_points_deep_inside_large_polygons_need_no_ring_test(spark, monkeypatch)
     assert whole["open"] == 0 and whole["star"] > 0 and whole["square"] == 36
 
 
+def test_points_move_only_by_levels_that_have_polygons(spark):
+    rnd = random.Random(3)
+    corners = [(rnd.uniform(5, 5.2), rnd.uniform(5, 5.2), 10 ** rnd.uniform(-4, -2)) for _ in range(200)]
+    rings = [[(x, y), (x + r, y), (x + r, y + r), (x, y + r), (x, y)] for x, y, r in corners]
+    polys = spark.createDataFrame([("c", i, [{"x": x, "y": y} for x, y in ring]) for i, ring in enumerate(rings)] + [("c", -1, []), ("c", -2, None), (None, -3, [{"x": 5.0, "y": 5.0}])],
+                                  "cat string, pid int, rings array<struct<x:double,y:double>>")
+    cells = JN._polygon_cells(polys.filter("pid >= 0"), "cat", "pid")
+    assert cells.select("_lvl").distinct().count() <= 3 and cells.count() < 2.5 * len(rings)
+
+    places = [(x + r * f, y + r * f) for x, y, r in corners for f in (-0.1, 0.0, 0.5, 1.0)] + [(math.nan, 5.1), (5.1, math.nan), (500.0, 5.1)]
+    points = spark.createDataFrame([("c", i, *p) for i, p in enumerate(places)] + [("c", 0, *places[0]), (None, 1, 5.0, 5.0), ("c", 2, None, 5.0)],
+                                   "cat string, tid int, lon double, lat double")
+    got = sorted((r.tid, r.pid) for r in JN.points_in_polygons(points, polys, "cat", "tid", "pid").collect())
+    want = [(i, p) for i, (x, y) in [*enumerate(places), (0, places[0])] for p, ring in enumerate(rings) if _pip(x, y, ring)]
+    assert got == sorted(want) and len(want) > len(rings)
+    assert JN.points_in_polygons(points, polys.filter("pid < -9"), "cat", "tid", "pid").count() == 0
+
+
 def test_merge_patch_rfc7396_examples():
     cases = [({"a": "b"}, {"a": "c"}, {"a": "c"}), ({"a": "b"}, {"b": "c"}, {"a": "b", "b": "c"}),
              ({"a": "b"}, {"a": None}, {}), ({"a": ["b"]}, {"a": "c"}, {"a": "c"}),
